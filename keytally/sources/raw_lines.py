@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.csv_fields import field_at, field_count, header_names, raw_fields, strip_one_cr
@@ -52,19 +52,36 @@ def release_headers(lines: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> Da
     )
 
 
-def record_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The lines that are records, each with its release's header columns.
+def annotate_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every line with its release's header columns and ``_is_record``.
 
-    ``lines`` has release_id, line_no and value (other columns are carried).
+    ``_text`` is the line without its trailing carriage return. A line is a
+    record when it comes after line 1, is not empty and differs from line 1.
     Releases without a line 1 have no field names, so none of their lines is a
-    record.
+    record. The header table is broadcast after a size check (left join, so no
+    line is lost).
     """
     if headers is None:
         headers = release_headers(lines)
-    text = strip_one_cr(F.col("value"))
-    body = lines.where(F.col("line_no") > HEADER_LINE_NO).withColumn("_text", text).where(F.col("_text") != "")
-    joined = body.join(checked_broadcast(headers), "release_id")
-    return joined.where(F.col("_text") != F.col("header"))
+    with_text = lines.withColumn("_text", strip_one_cr(F.col("value")))
+    joined = with_text.join(checked_broadcast(headers), "release_id", "left")
+    is_record = (
+        (F.col("line_no") > HEADER_LINE_NO)
+        & (F.col("_text") != F.lit(""))
+        & F.col("header").isNotNull()
+        & (F.col("_text") != F.col("header"))
+    )
+    return joined.withColumn("_is_record", is_record)
+
+
+def record_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The lines that are records, each with its release's header columns."""
+    return annotate_lines(lines, headers).where(F.col("_is_record"))
+
+
+def field_of(name: str, text: str = "_text") -> Column:
+    """One named field of an annotated line (null when its header lacks it)."""
+    return field_at(raw_fields(F.col(text)), F.col(_position_column(name)))
 
 
 def parse_records(
