@@ -8,6 +8,11 @@ record, so counting jobs keep one row per record first. A park is present when
 code-point order (Spark's binary string order), so case, spacing and accent
 variants are distinct parks.
 
+Jobs whose result is a report also write it as text lines, the way the project
+prints results: to ``out`` when given, else to a new folder under the session's
+shared storage. The result is computed once, written from that copy, and the
+copy returned.
+
 Each ``*_SQL`` constant states the same result in DuckDB SQL over views named
 after the tables; the tests compare the two.
 """
@@ -17,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.keys import format_line, is_present, unquote
+from keytally.functions.keys import is_present, unquote
 from keytally.operators import compare, frequency, records
 from keytally.operators.joins import join_small
-from keytally.sources import tables
+from keytally.session import fresh_path
+from keytally.sources import sinks, tables
 from keytally.sources.tables import PARK
 
 # The 2016 release, the one the park report is written about, and the release
@@ -83,10 +89,14 @@ ORDER BY park
 """
 
 
-def park_list(spark: SparkSession, data_dir: str, release_id: int = DEFAULT_RELEASE) -> DataFrame:
-    """Distinct parks of one release in code-point order. Columns: park."""
+def park_list(
+    spark: SparkSession, data_dir: str, release_id: int = DEFAULT_RELEASE, out: str | None = None
+) -> DataFrame:
+    """Distinct parks of one release in code-point order, also written one park
+    per line. Columns: park."""
     inj = tables.injections(spark, data_dir).where(F.col("release_id") == release_id)
-    return frequency.distinct_values(inj, PARK, alias="park").orderBy("park")
+    parks = frequency.distinct_values(inj, PARK, alias="park").orderBy("park")
+    return sinks.export_lines(parks, out or fresh_path(spark, "park_list"), ["park"])
 
 
 PARK_TREE_COUNTS_SQL = f"""
@@ -97,10 +107,14 @@ GROUP BY park_name ORDER BY park
 """
 
 
-def park_tree_counts(spark: SparkSession, data_dir: str, release_id: int = DEFAULT_RELEASE) -> DataFrame:
-    """Records per park of one release, ordered by park. Columns: park, n."""
+def park_tree_counts(
+    spark: SparkSession, data_dir: str, release_id: int = DEFAULT_RELEASE, out: str | None = None
+) -> DataFrame:
+    """Records per park of one release, ordered by park, also written as
+    'park,n' lines. Columns: park, n."""
     inj = tables.injections(spark, data_dir)
-    return release_park_counts(inj, release_id).orderBy("park")
+    counts = release_park_counts(inj, release_id).orderBy("park")
+    return sinks.export_lines(counts, out or fresh_path(spark, "park_tree_counts"), ["park", "n"])
 
 
 TOP_PARKS_SQL = f"""
@@ -110,11 +124,14 @@ ORDER BY n DESC, park LIMIT {TOP_K}
 """
 
 
-def top_parks(spark: SparkSession, data_dir: str, release_id: int = DEFAULT_RELEASE, k: int = TOP_K) -> DataFrame:
+def top_parks(
+    spark: SparkSession, data_dir: str, release_id: int = DEFAULT_RELEASE, k: int = TOP_K, out: str | None = None
+) -> DataFrame:
     """The ``k`` parks of one release with most records: count descending, then
-    park. Columns: rank, park, n."""
+    park; also written as 'park,n' lines in rank order. Columns: rank, park, n."""
     inj = tables.injections(spark, data_dir)
-    return frequency.top_values(release_park_counts(inj, release_id), "park", k).orderBy("rank")
+    top = frequency.top_values(release_park_counts(inj, release_id), "park", k).orderBy("rank")
+    return sinks.export_lines(top, out or fresh_path(spark, "top_parks"), ["park", "n"])
 
 
 COMMON_PARKS_SQL = f"""
@@ -126,11 +143,17 @@ ORDER BY park
 
 
 def common_parks(
-    spark: SparkSession, data_dir: str, release_a: int = DEFAULT_RELEASE, release_b: int = PREVIOUS_RELEASE
+    spark: SparkSession,
+    data_dir: str,
+    release_a: int = DEFAULT_RELEASE,
+    release_b: int = PREVIOUS_RELEASE,
+    out: str | None = None,
 ) -> DataFrame:
-    """Parks present in both releases, in code-point order. Columns: park."""
+    """Parks present in both releases, in code-point order, also written one park
+    per line. Columns: park."""
     inj = tables.injections(spark, data_dir)
-    return compare.keys_in_groups(inj, PARK, "release_id", [release_a, release_b], alias="park").orderBy("park")
+    shared = compare.keys_in_groups(inj, PARK, "release_id", [release_a, release_b], alias="park").orderBy("park")
+    return sinks.export_lines(shared, out or fresh_path(spark, "common_parks"), ["park"])
 
 
 PARK_JOIN_COUNTS_SQL = f"""
@@ -309,11 +332,12 @@ GROUP BY park_name ORDER BY park
 """
 
 
-def all_time_park_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per park over all releases (a tree counts once per release).
-    Columns: park, n."""
+def all_time_park_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Records per park over all releases (a tree counts once per release), also
+    written as 'park,n' lines. Columns: park, n."""
     recs = park_records(tables.injections(spark, data_dir))
-    return frequency.value_counts(recs, PARK, alias="park").orderBy("park")
+    counts = frequency.value_counts(recs, PARK, alias="park").orderBy("park")
+    return sinks.export_lines(counts, out or fresh_path(spark, "all_time_park_counts"), ["park", "n"])
 
 
 ALL_TIME_TOP_PARKS_SQL = f"""
@@ -397,15 +421,18 @@ def unquoted_park_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select("release_id", "line_no", unquote(PARK).alias(PARK))
 
 
-RECORD_LINES_SQL = """
+RECORD_LINES_EXPORT_SQL = """
 SELECT concat(CAST(release_id AS VARCHAR), ',', CAST(line_no AS VARCHAR), ',', coalesce(park_name, 'None')) AS value
 FROM injections
 """
 
 
-def record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row as a 'release_id,line_no,park_name' line, nulls as None, unquoted.
-    Columns: value."""
+def record_lines_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every row as a 'release_id,line_no,park_name' line (nulls as None,
+    unquoted), written as headerless LF-terminated text files; returns the lines
+    as read back. Columns: value."""
     inj = tables.injections(spark, data_dir)
-    return inj.select(format_line("release_id", "line_no", PARK).alias("value"))
+    path = out or fresh_path(spark, "record_lines")
+    sinks.write_lines(inj, path, ["release_id", "line_no", PARK])
+    return spark.read.text(path)
 

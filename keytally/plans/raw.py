@@ -8,7 +8,12 @@ the header's names. Park names are present when neither null (an unquoted empty
 or absent field) nor '' (a quoted empty field), and compare byte for byte.
 
 The header table has one row per release, so it is broadcast after a size
-check and no job shuffles the lines to find their header.
+check and no job shuffles the lines to find their header. A release whose
+header does not list exactly the expected field names is rejected from ingest.
+
+Report jobs also write their result as text lines (one folder per release
+where the report is per release), to ``out`` when given, else to a new folder
+under the session's shared storage; the result is computed once.
 """
 
 from __future__ import annotations
@@ -21,7 +26,8 @@ from keytally.functions.keys import is_present
 from keytally.operators import compare, frequency
 from keytally.operators.joins import checked_broadcast
 from keytally.operators.typing import apply_types, infer_types
-from keytally.sources import raw_lines, tables
+from keytally.session import fresh_path
+from keytally.sources import raw_lines, sinks, tables
 from keytally.sources.tables import FIELD_NAMES, PARK
 
 TOP_K = 10
@@ -49,22 +55,27 @@ rec AS (SELECT release_id, line_no, """ + ", ".join(
 
 
 def ingested(lines: DataFrame) -> DataFrame:
-    """The records of raw lines as string-typed rows named by each file's header."""
-    return raw_lines.parse_records(lines)
+    """The records of raw lines as string-typed rows named by each file's header,
+    from releases whose header has the expected names."""
+    return raw_lines.parse_records(accepted_lines(lines))
 
 
 def _parks(lines: DataFrame) -> DataFrame:
     """release_id and park of every record with a present park name."""
-    recs = raw_lines.parse_records(lines, fields=[PARK])
+    recs = raw_lines.parse_records(accepted_lines(lines), fields=[PARK])
     return recs.where(is_present(PARK)).select("release_id", F.col(PARK).alias("park"))
 
 
 RELEASE_INGEST_SQL = f"WITH {_RECORDS_CTE} SELECT * FROM rec ORDER BY release_id, line_no"
 
 
-def release_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the raw releases: release_id, line_no and the 13 fields."""
-    return ingested(tables.injection_lines(spark, data_dir))
+def release_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every record of the raw releases: release_id, line_no and the 13 fields,
+    written as a parquet table partitioned by release; returns the stored table."""
+    recs = ingested(tables.injection_lines(spark, data_dir))
+    return sinks.export_table(recs, out or fresh_path(spark, "release_ingest"), partition_by=["release_id"]).select(
+        *recs.columns
+    )
 
 
 FILE_TREE_COUNTS_SQL = f"""
@@ -75,12 +86,12 @@ GROUP BY a.release_id ORDER BY release_id
 """
 
 
-def file_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per raw file (0 with only a header, blank lines or header copies).
-    Columns: release_id, n."""
+def file_tree_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Records per raw file (0 with only a header, blank lines or header copies),
+    also written as 'release_id,n' lines. Columns: release_id, n."""
     annotated = raw_lines.annotate_lines(tables.injection_lines(spark, data_dir))
-    counts = annotated.groupBy("release_id").agg(F.count_if(F.col("_is_record")).alias("n"))
-    return counts.orderBy("release_id")
+    counts = annotated.groupBy("release_id").agg(F.count_if(F.col("_is_record")).alias("n")).orderBy("release_id")
+    return sinks.export_lines(counts, out or fresh_path(spark, "file_tree_counts"), ["release_id", "n"])
 
 
 FILE_PRESENT_COUNTS_SQL = f"""
@@ -91,11 +102,13 @@ GROUP BY a.release_id ORDER BY release_id
 """
 
 
-def file_present_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per raw file whose park name is present. Columns: release_id, n."""
+def file_present_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Records per raw file whose park name is present, also written as
+    'release_id,n' lines. Columns: release_id, n."""
     annotated = raw_lines.annotate_lines(tables.injection_lines(spark, data_dir))
     in_park = F.col("_is_record") & is_present(raw_lines.field_of(PARK))
-    return annotated.groupBy("release_id").agg(F.count_if(in_park).alias("n")).orderBy("release_id")
+    counts = annotated.groupBy("release_id").agg(F.count_if(in_park).alias("n")).orderBy("release_id")
+    return sinks.export_lines(counts, out or fresh_path(spark, "file_present_counts"), ["release_id", "n"])
 
 
 FILE_PARK_LISTS_SQL = f"""
@@ -104,9 +117,11 @@ SELECT DISTINCT release_id, park_name AS park FROM rec WHERE park_name <> '' ORD
 """
 
 
-def file_park_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct parks per raw file in code-point order. Columns: release_id, park."""
-    return _parks(tables.injection_lines(spark, data_dir)).distinct().orderBy("release_id", "park")
+def file_park_lists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Distinct parks per raw file in code-point order, also written one folder
+    per release, one park per line. Columns: release_id, park."""
+    parks = _parks(tables.injection_lines(spark, data_dir)).distinct().orderBy("release_id", "park")
+    return sinks.export_lines(parks, out or fresh_path(spark, "file_park_lists"), ["park"], partition_by="release_id")
 
 
 FILE_PARK_COUNTS_SQL = f"""
@@ -121,9 +136,12 @@ def raw_park_counts(lines: DataFrame) -> DataFrame:
     return frequency.value_counts(_parks(lines), "park", by=["release_id"])
 
 
-def file_park_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per park in each raw file, ordered. Columns: release_id, park, n."""
-    return raw_park_counts(tables.injection_lines(spark, data_dir)).orderBy("release_id", "park")
+def file_park_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Records per park in each raw file, ordered, also written one folder per
+    release of 'park,n' lines. Columns: release_id, park, n."""
+    counts = raw_park_counts(tables.injection_lines(spark, data_dir)).orderBy("release_id", "park")
+    path = out or fresh_path(spark, "file_park_counts")
+    return sinks.export_lines(counts, path, ["park", "n"], partition_by="release_id")
 
 
 FILE_TOP_PARKS_SQL = f"""
@@ -135,11 +153,14 @@ WHERE rank <= {TOP_K} ORDER BY release_id, rank
 """
 
 
-def file_top_parks(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The ``k`` parks with most records in each raw file. Columns: release_id,
+def file_top_parks(spark: SparkSession, data_dir: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
+    """The ``k`` parks with most records in each raw file, also written one
+    folder per release of 'park,n' lines in rank order. Columns: release_id,
     rank, park, n."""
     counts = raw_park_counts(tables.injection_lines(spark, data_dir))
-    return frequency.top_values(counts, "park", k, by=["release_id"]).orderBy("release_id", "rank")
+    top = frequency.top_values(counts, "park", k, by=["release_id"]).orderBy("release_id", "rank")
+    path = out or fresh_path(spark, "file_top_parks")
+    return sinks.export_lines(top, path, ["park", "n"], partition_by="release_id")
 
 
 FILE_COMMON_PARKS_SQL = f"""
@@ -152,12 +173,14 @@ ORDER BY release_id, park
 """
 
 
-def file_common_parks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parks in both a raw file and the raw file of the year before.
+def file_common_parks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parks in both a raw file and the raw file of the year before, also written
+    one folder per pair (named by the later release), one park per line.
     Columns: release_id, prev_release_id, park."""
     parks = _parks(tables.injection_lines(spark, data_dir)).distinct()
-    pairs = compare.pair_with_previous(parks, tables.releases(spark, data_dir), "park")
-    return pairs.orderBy("release_id", "park")
+    pairs = compare.pair_with_previous(parks, tables.releases(spark, data_dir), "park").orderBy("release_id", "park")
+    path = out or fresh_path(spark, "file_common_parks")
+    return sinks.export_lines(pairs, path, ["park"], partition_by="release_id")
 
 
 FILE_LINE_COUNTS_SQL = """
@@ -257,11 +280,12 @@ ORDER BY release_id, line_no
 """
 
 
-def short_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose field count differs from their header's. Columns: release_id,
-    line_no, n_fields, expected, value."""
+def short_row_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Records whose field count differs from their header's, written to their
+    own table for review. Columns: release_id, line_no, n_fields, expected, value."""
     counted = raw_lines.record_field_counts(tables.injection_lines(spark, data_dir))
-    return counted.where(F.col("n_fields") != F.col("expected")).orderBy("release_id", "line_no")
+    odd = counted.where(F.col("n_fields") != F.col("expected")).orderBy("release_id", "line_no")
+    return sinks.export_table(odd, out or fresh_path(spark, "short_row_quarantine"), ordered=True)
 
 
 def release_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

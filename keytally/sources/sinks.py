@@ -49,3 +49,41 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the session's checkpoint folder and returns it.
+
+    The returned frame reads the saved partitions (their order kept), so writing
+    it out and returning it to the caller does not run the job twice, and its
+    lineage no longer reaches the input tables.
+    """
+    return df.checkpoint(eager=True)
+
+
+def export_lines(
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Materializes an ordered result, writes ``columns`` as lines to ``path``
+    and returns the materialized result."""
+    saved = materialize(df)
+    write_lines(saved, path, columns, partition_by=partition_by)
+    return saved
+
+
+def export_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), ordered: bool = False) -> DataFrame:
+    """Writes ``df`` as a parquet table at ``path`` and returns what was stored.
+
+    An unordered result is returned as the table read back (one write). A
+    reader of a parquet folder does not keep row order, so an ``ordered``
+    result is materialized first, written from that copy, and the copy returned.
+    """
+    if ordered:
+        saved = materialize(df)
+        write_table(saved, path, partition_by)
+        return saved
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.parquet(path)

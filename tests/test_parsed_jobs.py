@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 # Jobs whose result has no defined row order.
-UNORDERED = {"park_rows", "drop_incomplete_rows", "unquoted_park_names", "record_lines"}
+UNORDERED = {"park_rows", "drop_incomplete_rows", "unquoted_park_names", "record_lines_export"}
 
 PAIRS = sorted(
     (name[: -len("_SQL")].lower(), getattr(parsed, name)) for name in dir(parsed) if name.endswith("_SQL")
