@@ -79,7 +79,8 @@ def heavy_hitters(
         whole = heavy_hitters(df.withColumn("_all", F.lit(0)), item, ["_all"], support, capacity)
         return whole.drop("_all")
     by = list(by)
-    fields = [df.schema[c] for c in by] + [df.schema[item]]
+    # The item column also carries each summary's total row, with a null item.
+    fields = [df.schema[c] for c in by] + [T.StructField(item, df.schema[item].dataType, True)]
     schema = T.StructType([*fields, T.StructField("_c", T.LongType())])
     partial = df.select(*by, item).mapInPandas(_summaries(by, item, capacity), schema)
     summed = partial.groupBy(*by, item).agg(F.sum("_c").alias("_c"))
