@@ -260,6 +260,23 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_headers(tables.injection_lines(spark, data_dir)).orderBy("release_id")
 
 
+def accepted_headers(header_lines: DataFrame, expected: list[str] = FIELD_NAMES) -> DataFrame:
+    """The line-1 rows of releases whose header has the expected names."""
+    ok = check_headers(header_lines, expected).where(F.col("same_names")).select("release_id")
+    heads = header_lines.where(F.col("line_no") == raw_lines.HEADER_LINE_NO)
+    return heads.join(checked_broadcast(ok), "release_id", "left_semi")
+
+
+def ingest_with_headers(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
+    """The records of ``lines`` parsed with the headers in ``header_lines``.
+
+    ``lines`` need not hold their release's line 1 (a stream may see it in an
+    earlier batch); lines of releases without an accepted header give no row.
+    """
+    heads = raw_lines.release_headers(accepted_headers(header_lines))
+    return raw_lines.parse_records(lines, headers=heads)
+
+
 def accepted_lines(lines: DataFrame, expected: list[str] = FIELD_NAMES) -> DataFrame:
     """The lines of releases whose header has the expected names (in any order);
     other releases are rejected from ingest."""
