@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -23,7 +24,8 @@ def build_session(
     app_name: str = "keytally",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session tuned for the jobs: adaptive execution, skew handling, UTC.
+    """A session tuned for the jobs: adaptive execution, skew handling, UTC, and
+    the RocksDB state store for streaming.
 
     ``shuffle_partitions`` is the upper bound adaptive execution coalesces from;
     on a cluster set it to a few times the executor cores so each shuffle
@@ -39,6 +41,10 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Streaming state (record keys seen, running counts) in RocksDB on local
+        # disk, checkpointed as change logs rather than full snapshots.
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
