@@ -16,26 +16,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.operators.joins import checked_broadcast
-from keytally.session import path_exists
+from keytally.session import ensure_checkpoint_dir, path_exists
+
+
+def stored_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of ``column`` that have a committed partition folder at ``path``."""
+    if not path_exists(spark, path):
+        return set()
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    return {name[len(prefix) :] for name in names if name.startswith(prefix)}
 
 
 def upsert(incoming: DataFrame, path: str, key: Sequence[str], partition_by: str) -> None:
     """Merges ``incoming`` into the table at ``path`` (created when missing).
 
-    When the table exists, the combined rows are materialized in the session's
-    checkpoint folder before the write, so the write does not read the
+    The partition values the batch touches are listed first (one small job
+    that reads only the partition column; a release list is short). Partitions
+    not yet stored are written straight from the batch. Stored partitions the
+    batch touches are read back, combined with it, and materialized in the
+    session's checkpoint folder before the write, so the write never reads the
     partitions it replaces.
     """
     spark = incoming.sparkSession
     key = list(key)
-    batch = incoming.dropDuplicates(key)
-    if path_exists(spark, path):
-        touched = checked_broadcast(batch.select(partition_by).distinct())
-        stored = spark.read.parquet(path).join(touched, partition_by, "left_semi")
+    # Copies of a record are identical rows, so a hash distinct removes them;
+    # the combined rows below keep exactly one row per key whatever they hold.
+    batch = incoming.distinct()
+    touched = {str(r[0]) for r in batch.select(partition_by).distinct().collect()}
+    overlap = sorted(touched & stored_partitions(spark, path, partition_by))
+    if overlap:
+        ensure_checkpoint_dir(spark)
+        stored = spark.read.parquet(path).where(F.col(partition_by).cast("string").isin(overlap))
         combined = stored.select(*batch.columns).unionByName(batch).dropDuplicates(key).checkpoint(eager=True)
     else:
         combined = batch
@@ -47,6 +65,6 @@ def upsert(incoming: DataFrame, path: str, key: Sequence[str], partition_by: str
     )
 
 
-def read_merged(spark, path: str, columns: Sequence[str]) -> DataFrame:
+def read_merged(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The curated table with its columns in the stated order."""
     return spark.read.parquet(path).select(*columns)

@@ -15,12 +15,19 @@ RECORD_KEY = ["release_id", "line_no"]
 
 
 def one_per_record(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """Keeps one row per record key (replayed copies are identical).
-
-    This is a hash shuffle on the key; its partial aggregate already drops copies
-    that share a map task. Filter and project first: both commute with it.
+    """Keeps one row per record key; replayed copies are identical rows.
+
+    Copies agree in every column, so this is a ``distinct`` over the columns
+    kept: a hash aggregate whose map-side step already drops copies that share
+    a task, then one hash shuffle on the whole row, which spreads evenly however
+    skewed any one column is. (Keeping the first row per key instead would need
+    a sort-based aggregate over the string columns.) Filter and project first:
+    both commute with it, and the columns kept must include ``key``.
     """
-    return df.dropDuplicates(list(key))
+    missing = [c for c in key if c not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns {missing} are not in the frame")
+    return df.distinct()
 
 
 def filter_present(df: DataFrame, key: str) -> DataFrame:

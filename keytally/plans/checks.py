@@ -55,7 +55,7 @@ def typed_injections(
     inj = tables.injections(spark, data_dir).select(*records.RECORD_KEY, PARK, *TYPED_COLUMNS)
     typed = apply_types(records.one_per_record(inj), TYPED_COLUMNS)
     base = out or fresh_path(spark, "typed_injections")
-    failures = parse_failures(inj, TYPED_COLUMNS).dropDuplicates([*records.RECORD_KEY, "column"])
+    failures = parse_failures(inj, TYPED_COLUMNS).distinct()
     sinks.write_table(failures, quarantine or f"{base}-quarantine")
     return sinks.export_table(typed, base, partition_by=["release_id"]).select(*typed.columns)
 

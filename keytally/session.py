@@ -54,22 +54,28 @@ def build_session(
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's checkpoint folder.
 
-    A local-mode session without one gets a fresh folder, set as the checkpoint
-    folder so later calls agree. Any other session must name one.
+    The folder comes from ``spark.checkpoint.dir`` or the context's checkpoint
+    folder, and is also made the context's checkpoint folder, so checkpoints
+    and job outputs share it. A local-mode session without one gets a fresh
+    folder; any other session must name one.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors; "
-            "the jobs keep their tables and streaming state there"
-        )
-    root = tempfile.mkdtemp(prefix="keytally-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors; "
+                "the jobs keep their tables and streaming state there"
+            )
+        root = tempfile.mkdtemp(prefix="keytally-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Makes sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    storage_root(spark)
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.keys import format_line
+from keytally.session import ensure_checkpoint_dir
 
 
 def format_lines(df: DataFrame, columns: Sequence[str] | None = None, null_text: str = "None") -> DataFrame:
@@ -58,6 +59,7 @@ def materialize(df: DataFrame) -> DataFrame:
     it out and returning it to the caller does not run the job twice, and its
     lineage no longer reaches the input tables.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -27,6 +27,7 @@ from keytally.operators import frequency
 from keytally.operators.joins import checked_broadcast
 from keytally.plans import raw
 from keytally.sources import raw_lines
+from keytally.session import ensure_checkpoint_dir
 from keytally.sources.tables import FIELD_NAMES, INJECTION_LINES_SCHEMA, PARK
 from keytally.streaming.batches import BATCH, read_batches, write_batch
 from keytally.streaming.jobs import PARK_COUNT_SCHEMA, start
@@ -55,6 +56,7 @@ def ready_records(lines: DataFrame, batch_id: int, state: str) -> DataFrame:
     """
     spark = lines.sparkSession
     headers, pending = _state_paths(state)
+    ensure_checkpoint_dir(spark)
     lines = lines.select(*INJECTION_LINES_SCHEMA.fieldNames()).checkpoint(eager=True)
     new_heads = lines.where(F.col("line_no") == raw_lines.HEADER_LINE_NO)
     known = read_batches(spark, headers, INJECTION_LINES_SCHEMA, before=batch_id).drop(BATCH).unionByName(new_heads)
