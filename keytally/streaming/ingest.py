@@ -16,8 +16,6 @@ unique, so a line is parsed in exactly one batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +25,6 @@ from keytally.operators import frequency
 from keytally.operators.joins import checked_broadcast
 from keytally.plans import raw
 from keytally.sources import raw_lines
-from keytally.session import ensure_checkpoint_dir
 from keytally.sources.tables import FIELD_NAMES, INJECTION_LINES_SCHEMA, PARK
 from keytally.streaming.batches import BATCH, read_batches, write_batch
 from keytally.streaming.jobs import PARK_COUNT_SCHEMA, start
@@ -51,16 +48,16 @@ def ready_records(lines: DataFrame, batch_id: int, state: str) -> DataFrame:
     """The records that become parseable in this batch; updates the header and
     pending tables under ``state``.
 
-    The batch's lines and the known headers are materialized once, since the
-    records, the headers and the set-aside lines are all built from them.
+    The headers, the records and the set-aside lines are all built from the
+    batch's lines, which the callers keep in memory for the step. State is read
+    only from batches below this one, so the writes made here do not change
+    what the returned records hold.
     """
     spark = lines.sparkSession
     headers, pending = _state_paths(state)
-    ensure_checkpoint_dir(spark)
-    lines = lines.select(*INJECTION_LINES_SCHEMA.fieldNames()).checkpoint(eager=True)
+    lines = lines.select(*INJECTION_LINES_SCHEMA.fieldNames())
     new_heads = lines.where(F.col("line_no") == raw_lines.HEADER_LINE_NO)
     known = read_batches(spark, headers, INJECTION_LINES_SCHEMA, before=batch_id).drop(BATCH).unionByName(new_heads)
-    known = known.checkpoint(eager=True)
     arrived = checked_broadcast(new_heads.select("release_id").distinct())
     waiting = read_batches(spark, pending, INJECTION_LINES_SCHEMA, before=batch_id).drop(BATCH)
     released = waiting.join(arrived, "release_id", "left_semi")
@@ -72,13 +69,25 @@ def ready_records(lines: DataFrame, batch_id: int, state: str) -> DataFrame:
     return records
 
 
-def start_release_ingest(lines: DataFrame, out: str, state: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Appends every record of the arriving lines to ``out`` once its header is known."""
+def _kept(lines: DataFrame) -> DataFrame:
+    """The batch's lines, kept for the several reads of one micro-batch step."""
+    return lines.select(*INJECTION_LINES_SCHEMA.fieldNames()).persist()
+
+
+def ingest_batch(lines: DataFrame, batch_id: int, out: str, state: str) -> None:
+    """One micro-batch of the ingest: writes the records it can parse to ``out``."""
+    lines = _kept(lines)
+    try:
+        write_batch(ready_records(lines, batch_id, state), out, batch_id)
+    finally:
+        lines.unpersist()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ready_records(batch, batch_id, state), out, batch_id)
 
-    return start(lines, handle, checkpoint, mode="append", trigger=trigger)
+def start_release_ingest(
+    lines: DataFrame, out: str, state: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Appends every record of the arriving lines to ``out`` once its header is known."""
+    return start(lines, lambda batch, bid: ingest_batch(batch, bid, out, state), checkpoint, mode="append", trigger=trigger)
 
 
 def ingested_table(spark: SparkSession, out: str) -> DataFrame:
@@ -86,13 +95,15 @@ def ingested_table(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, RECORD_SCHEMA).select(*RECORD_SCHEMA.fieldNames())
 
 
-def _count_parks(out: str, state: str) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records = ready_records(batch, batch_id, state)
-        located = records.where(F.col(PARK).isNotNull() & (F.col(PARK) != ""))
+def count_parks_batch(lines: DataFrame, batch_id: int, out: str, state: str) -> None:
+    """One micro-batch of the raw park counts: writes the counts of the records it
+    parsed to ``out``."""
+    lines = _kept(lines)
+    try:
+        located = ready_records(lines, batch_id, state).where(F.col(PARK).isNotNull() & (F.col(PARK) != ""))
         write_batch(frequency.value_counts(located, PARK, by=["release_id"], alias="park"), out, batch_id)
-
-    return handle
+    finally:
+        lines.unpersist()
 
 
 def start_file_park_counts(
@@ -100,7 +111,9 @@ def start_file_park_counts(
 ) -> StreamingQuery:
     """Keeps records per (release_id, park) of the arriving raw lines current:
     each batch writes the counts of the records it parsed."""
-    return start(lines, _count_parks(out, state), checkpoint, mode="append", trigger=trigger)
+    return start(
+        lines, lambda batch, bid: count_parks_batch(batch, bid, out, state), checkpoint, mode="append", trigger=trigger
+    )
 
 
 def file_park_counts_table(spark: SparkSession, out: str) -> DataFrame:

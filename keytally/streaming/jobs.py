@@ -106,19 +106,26 @@ def tree_counts_table(spark: SparkSession, sink: str) -> DataFrame:
 # ---- all-time top parks --------------------------------------------------------
 
 
-def _update_top(sink: str, k: int) -> Callable[[DataFrame, int], None]:
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so a park outside the last top k that did not change
-        # cannot enter it: the new top k is the top k of the last one with this
-        # batch's new totals.
-        spark = changed.sparkSession
+def update_top(changed: DataFrame, batch_id: int, sink: str, k: int = TOP_K) -> None:
+    """One micro-batch of the top parks: merges the batch's new park totals into
+    the last top ``k`` and writes the new top ``k``.
+
+    Counts only grow, so a park outside the last top k that did not change
+    cannot enter it: the new top k is the top k of the last one with this
+    batch's new totals.
+    """
+    spark = changed.sparkSession
+    # The batch is used twice; keep it rather than run the streaming aggregate
+    # again (a lost block is recomputed from the batch's own input).
+    changed = changed.persist()
+    try:
         last = latest_batch(read_batches(spark, sink, TOP_SCHEMA, before=batch_id)).select("park", "n")
         kept = last.join(changed.select("park"), "park", "left_anti")
         candidates = kept.unionByName(changed.select("park", "n"))
         top = frequency.top_values(candidates, "park", k).select("rank", "park", "n")
         write_batch(top, sink, batch_id)
-
-    return handle
+    finally:
+        changed.unpersist()
 
 
 def start_top_parks(
@@ -131,7 +138,7 @@ def start_top_parks(
     """
     located = rows.where(is_present(PARK)).select(*RECORD_KEY, PARK)
     counts = frequency.value_counts(records_once(located), PARK, alias="park")
-    return start(counts, _update_top(sink, k), checkpoint, trigger=trigger)
+    return start(counts, lambda batch, bid: update_top(batch, bid, sink, k), checkpoint, trigger=trigger)
 
 
 def top_parks_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -142,15 +149,16 @@ def top_parks_table(spark: SparkSession, sink: str) -> DataFrame:
 # ---- first arrival of each park ------------------------------------------------
 
 
-def _emit_new_parks(sink: str) -> Callable[[DataFrame, int], None]:
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        first = rows.groupBy(F.col(PARK).alias("park")).agg(F.min(F.struct("loaded_at", "release_id")).alias("_f"))
-        first = first.select("park", F.col("_f.loaded_at").alias("first_loaded_at"), F.col("_f.release_id").alias("first_release_id"))
-        seen = read_batches(spark, sink, NEW_PARK_SCHEMA, before=batch_id).select("park")
-        write_batch(first.join(checked_broadcast(seen), "park", "left_anti"), sink, batch_id)
-
-    return handle
+def emit_new_parks(rows: DataFrame, batch_id: int, sink: str) -> None:
+    """One micro-batch of the first arrivals: writes the batch's parks not yet
+    written by an earlier batch, each with its earliest arrival in the batch."""
+    spark = rows.sparkSession
+    first = rows.groupBy(F.col(PARK).alias("park")).agg(F.min(F.struct("loaded_at", "release_id")).alias("_f"))
+    first = first.select(
+        "park", F.col("_f.loaded_at").alias("first_loaded_at"), F.col("_f.release_id").alias("first_release_id")
+    )
+    seen = read_batches(spark, sink, NEW_PARK_SCHEMA, before=batch_id).select("park")
+    write_batch(first.join(checked_broadcast(seen), "park", "left_anti"), sink, batch_id)
 
 
 def start_new_parks(rows: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -160,7 +168,7 @@ def start_new_parks(rows: DataFrame, sink: str, checkpoint: str, trigger: dict |
     The parks already written are the seen set; each batch drops them.
     """
     located = rows.where(is_present(PARK)).select(PARK, "loaded_at", "release_id")
-    return start(located, _emit_new_parks(sink), checkpoint, mode="append", trigger=trigger)
+    return start(located, lambda batch, bid: emit_new_parks(batch, bid, sink), checkpoint, mode="append", trigger=trigger)
 
 
 def new_parks_table(spark: SparkSession, sink: str) -> DataFrame:
