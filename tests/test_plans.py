@@ -91,3 +91,11 @@ def test_raw_lines_are_not_shuffled_to_meet_their_header(spark):
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
     assert "Exchange hashpartitioning" not in text
+
+
+@pytest.mark.parametrize(
+    "job", [parsed.all_time_top_parks, parsed.first_parks_alphabetical, parsed.street_top_values]
+)
+def test_global_top_k_keeps_k_rows_per_partition(spark, job):
+    text = plan(job(spark, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject" in text
