@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keytally.session import ensure_checkpoint_dir, path_exists
 
@@ -53,7 +54,8 @@ def upsert(incoming: DataFrame, path: str, key: Sequence[str], partition_by: str
     overlap = sorted(touched & stored_partitions(spark, path, partition_by))
     if overlap:
         ensure_checkpoint_dir(spark)
-        stored = spark.read.parquet(path).where(F.col(partition_by).cast("string").isin(overlap))
+        stored = spark.read.schema(batch.schema).parquet(path)
+        stored = stored.where(F.col(partition_by).cast("string").isin(overlap))
         combined = stored.select(*batch.columns).unionByName(batch).dropDuplicates(key).checkpoint(eager=True)
     else:
         combined = batch
@@ -65,6 +67,6 @@ def upsert(incoming: DataFrame, path: str, key: Sequence[str], partition_by: str
     )
 
 
-def read_merged(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The curated table with its columns in the stated order."""
-    return spark.read.parquet(path).select(*columns)
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The curated table with the columns and types of ``schema``, in its order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keytally.operators import compare, frequency
 from keytally.operators.merge import read_merged, upsert
@@ -65,6 +66,10 @@ def common_parks_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGED_COLUMNS = [*RECORD_KEY, *FIELD_NAMES, "source"]
+MERGED_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in RECORD_KEY]
+    + [T.StructField(c, T.StringType()) for c in [*FIELD_NAMES, "source"]]
+)
 
 RELEASE_MERGE_SQL = f"""
 WITH {raw._RECORDS_CTE}
@@ -101,4 +106,4 @@ def release_merge(spark: SparkSession, data_dir: str, out: str | None = None) ->
     path = out or fresh_path(spark, "release_merge")
     merge_into(path, parsed_for_merge(spark, data_dir))
     merge_into(path, raw_for_merge(spark, data_dir))
-    return read_merged(spark, path, MERGED_COLUMNS)
+    return read_merged(spark, path, MERGED_SCHEMA)

@@ -88,4 +88,6 @@ def export_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), ord
         write_table(saved, path, partition_by)
         return saved
     write_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    # The written schema, so partition columns keep their types (folder names
+    # alone would read a bigint release id back as int).
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,14 +24,14 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     assert again == table
     one = combined.parsed_for_merge(spark, where).where(F.col("release_id") == 201601)
     combined.merge_into(first, one)
-    assert rows(combined.read_merged(spark, first, combined.MERGED_COLUMNS)) == table
+    assert rows(combined.read_merged(spark, first, combined.MERGED_SCHEMA)) == table
     # Raw first, then the parsed releases in two halves, gives the same table.
     second = str(tmp_path / "b")
     combined.merge_into(second, combined.raw_for_merge(spark, where))
     parsed_rows = combined.parsed_for_merge(spark, where)
     combined.merge_into(second, parsed_rows.where(F.col("release_id") >= 201601))
     combined.merge_into(second, parsed_rows.where(F.col("release_id") < 201601))
-    assert rows(combined.read_merged(spark, second, combined.MERGED_COLUMNS)) == table
+    assert rows(combined.read_merged(spark, second, combined.MERGED_SCHEMA)) == table
 
 
 def test_merge_adds_exactly_a_new_release(spark, tmp_path):
@@ -39,8 +39,8 @@ def test_merge_adds_exactly_a_new_release(spark, tmp_path):
     path = str(tmp_path / "t")
     parsed_rows = combined.parsed_for_merge(spark, where)
     combined.merge_into(path, parsed_rows.where(F.col("release_id") != 201901))
-    before = combined.read_merged(spark, path, combined.MERGED_COLUMNS).count()
+    before = combined.read_merged(spark, path, combined.MERGED_SCHEMA).count()
     combined.merge_into(path, parsed_rows.where(F.col("release_id") == 201901))
-    after = combined.read_merged(spark, path, combined.MERGED_COLUMNS)
+    after = combined.read_merged(spark, path, combined.MERGED_SCHEMA)
     added = parsed_rows.where(F.col("release_id") == 201901).dropDuplicates(["release_id", "line_no"]).count()
     assert after.count() == before + added
