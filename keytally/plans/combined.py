@@ -20,7 +20,7 @@ from keytally.sources import tables
 from keytally.sources.tables import FIELD_NAMES, PARK
 
 PARK_COUNTS_ALL_RELEASES_SQL = f"""
-WITH {raw._RECORDS_CTE}
+WITH {raw.RECORDS_CTE}
 SELECT release_id, park, n FROM (
   SELECT release_id, park_name AS park, count(*) AS n
   FROM (SELECT DISTINCT release_id, line_no, park_name FROM injections WHERE park_name <> '')
@@ -44,7 +44,7 @@ def park_counts_all_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMMON_PARKS_ALL_YEARS_SQL = f"""
-WITH {raw._RECORDS_CTE},
+WITH {raw.RECORDS_CTE},
 p AS (SELECT DISTINCT x.release_id, r.year, x.park FROM (
         SELECT release_id, park_name AS park FROM injections WHERE park_name <> ''
         UNION ALL SELECT release_id, park_name FROM rec WHERE park_name <> '') x
@@ -59,7 +59,7 @@ def common_parks_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every release, the parks it shares with the release of the year before,
     parsed or raw. Columns: release_id, prev_release_id, park."""
     from_parsed = frequency.distinct_values(tables.injections(spark, data_dir), PARK, by=["release_id"], alias="park")
-    from_raw = raw._parks(tables.injection_lines(spark, data_dir)).distinct()
+    from_raw = raw.present_parks(tables.injection_lines(spark, data_dir)).distinct()
     parks = from_parsed.unionByName(from_raw)
     pairs = compare.pair_with_previous(parks, tables.releases(spark, data_dir), "park")
     return pairs.orderBy("release_id", "park")
@@ -72,7 +72,7 @@ MERGED_SCHEMA = T.StructType(
 )
 
 RELEASE_MERGE_SQL = f"""
-WITH {raw._RECORDS_CTE}
+WITH {raw.RECORDS_CTE}
 SELECT DISTINCT release_id, line_no, {", ".join(FIELD_NAMES)}, 'parsed' AS source FROM injections
 UNION ALL
 SELECT *, 'raw' AS source FROM rec

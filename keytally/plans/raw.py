@@ -32,9 +32,9 @@ from keytally.sources.tables import FIELD_NAMES, PARK
 
 TOP_K = 10
 
-# The lines as records with their fields, in DuckDB SQL: the reference the
-# queries below are checked against.
-_RECORDS_CTE = r"""
+# The lines as records with their fields, in DuckDB SQL: the common part of the
+# statements the queries below are checked against.
+RECORDS_CTE = r"""
 l AS (SELECT release_id, line_no, value,
              CASE WHEN ends_with(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS text
       FROM injection_lines),
@@ -60,13 +60,13 @@ def ingested(lines: DataFrame) -> DataFrame:
     return raw_lines.parse_records(accepted_lines(lines))
 
 
-def _parks(lines: DataFrame) -> DataFrame:
+def present_parks(lines: DataFrame) -> DataFrame:
     """release_id and park of every record with a present park name."""
     recs = raw_lines.parse_records(accepted_lines(lines), fields=[PARK])
     return recs.where(is_present(PARK)).select("release_id", F.col(PARK).alias("park"))
 
 
-RELEASE_INGEST_SQL = f"WITH {_RECORDS_CTE} SELECT * FROM rec ORDER BY release_id, line_no"
+RELEASE_INGEST_SQL = f"WITH {RECORDS_CTE} SELECT * FROM rec ORDER BY release_id, line_no"
 
 
 def release_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def release_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 FILE_TREE_COUNTS_SQL = f"""
-WITH {_RECORDS_CTE}
+WITH {RECORDS_CTE}
 SELECT a.release_id, count(rec.line_no) AS n
 FROM (SELECT DISTINCT release_id FROM injection_lines) a LEFT JOIN rec USING (release_id)
 GROUP BY a.release_id ORDER BY release_id
@@ -95,7 +95,7 @@ def file_tree_counts(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 FILE_PRESENT_COUNTS_SQL = f"""
-WITH {_RECORDS_CTE}
+WITH {RECORDS_CTE}
 SELECT a.release_id, count(rec.line_no) FILTER (WHERE rec.park_name <> '') AS n
 FROM (SELECT DISTINCT release_id FROM injection_lines) a LEFT JOIN rec USING (release_id)
 GROUP BY a.release_id ORDER BY release_id
@@ -112,7 +112,7 @@ def file_present_counts(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 FILE_PARK_LISTS_SQL = f"""
-WITH {_RECORDS_CTE}
+WITH {RECORDS_CTE}
 SELECT DISTINCT release_id, park_name AS park FROM rec WHERE park_name <> '' ORDER BY release_id, park
 """
 
@@ -120,12 +120,12 @@ SELECT DISTINCT release_id, park_name AS park FROM rec WHERE park_name <> '' ORD
 def file_park_lists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Distinct parks per raw file in code-point order, also written one folder
     per release, one park per line. Columns: release_id, park."""
-    parks = _parks(tables.injection_lines(spark, data_dir)).distinct().orderBy("release_id", "park")
+    parks = present_parks(tables.injection_lines(spark, data_dir)).distinct().orderBy("release_id", "park")
     return sinks.export_lines(parks, out or fresh_path(spark, "file_park_lists"), ["park"], partition_by="release_id")
 
 
 FILE_PARK_COUNTS_SQL = f"""
-WITH {_RECORDS_CTE}
+WITH {RECORDS_CTE}
 SELECT release_id, park_name AS park, count(*) AS n FROM rec WHERE park_name <> ''
 GROUP BY ALL ORDER BY release_id, park
 """
@@ -133,7 +133,7 @@ GROUP BY ALL ORDER BY release_id, park
 
 def raw_park_counts(lines: DataFrame) -> DataFrame:
     """Records per (release_id, park) of raw lines, unordered."""
-    return frequency.value_counts(_parks(lines), "park", by=["release_id"])
+    return frequency.value_counts(present_parks(lines), "park", by=["release_id"])
 
 
 def file_park_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -164,7 +164,7 @@ def file_top_parks(spark: SparkSession, data_dir: str, k: int = TOP_K, out: str
 
 
 FILE_COMMON_PARKS_SQL = f"""
-WITH {_RECORDS_CTE},
+WITH {RECORDS_CTE},
 p AS (SELECT DISTINCT rec.release_id, r.year, rec.park_name AS park
       FROM rec JOIN releases r USING (release_id) WHERE rec.park_name <> '')
 SELECT c.release_id, b.release_id AS prev_release_id, c.park
@@ -177,7 +177,7 @@ def file_common_parks(spark: SparkSession, data_dir: str, out: str | None = None
     """Parks in both a raw file and the raw file of the year before, also written
     one folder per pair (named by the later release), one park per line.
     Columns: release_id, prev_release_id, park."""
-    parks = _parks(tables.injection_lines(spark, data_dir)).distinct()
+    parks = present_parks(tables.injection_lines(spark, data_dir)).distinct()
     pairs = compare.pair_with_previous(parks, tables.releases(spark, data_dir), "park").orderBy("release_id", "park")
     path = out or fresh_path(spark, "file_common_parks")
     return sinks.export_lines(pairs, path, ["park"], partition_by="release_id")
@@ -285,7 +285,7 @@ def accepted_lines(lines: DataFrame, expected: list[str] = FIELD_NAMES) -> DataF
 
 
 SHORT_ROW_QUARANTINE_SQL = f"""
-WITH {_RECORDS_CTE},
+WITH {RECORDS_CTE},
 c AS (SELECT r.release_id, r.line_no, r.value,
              CAST(length(regexp_replace(regexp_replace(
                  CASE WHEN ends_with(r.value, chr(13)) THEN left(r.value, length(r.value) - 1) ELSE r.value END,

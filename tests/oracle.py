@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB over the same parquet tables, and comparing."""
+"""Running the SQL statement of a result in DuckDB over the same parquet tables, and comparing."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Jobs over parsed and raw releases together, and the data checks, agree with
-their reference SQL."""
+the SQL statements of their results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs over the parsed releases agree with their reference SQL, in order."""
+"""Jobs over the parsed releases agree with the SQL statements of their results, in order."""
 
 from __future__ import annotations
 
