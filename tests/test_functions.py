@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,3 +102,37 @@ def test_number_and_date_readings(spark):
         None,
         None,
     ]
+
+
+def test_random_lines_round_trip(spark):
+    # Made-up fields built from a seeded generator: commas, quotes, spaces,
+    # accents, empty strings and nulls, each written the way the files quote.
+    rng = random.Random(7)
+    alphabet = ['a', 'Z', ' ', ',', '"', 'É', '7', '-', "'"]
+
+    def field():
+        kind = rng.random()
+        if kind < 0.15:
+            return None
+        if kind < 0.3:
+            return ""
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 8)))
+
+    def write(value):
+        if value is None:
+            return ""
+        if value == "" or "," in value or '"' in value or rng.random() < 0.3:
+            return '"' + value.replace('"', '""') + '"'
+        return value
+
+    rows = [[field() for _ in range(rng.randint(1, 6))] for _ in range(300)]
+    lines = [",".join(write(v) for v in row) for row in rows]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    parsed = df.select(
+        "i",
+        F.transform(csv_fields.raw_fields(F.col("line")), csv_fields.decode_field).alias("f"),
+        csv_fields.field_count(F.col("line")).alias("n"),
+    ).orderBy("i")
+    got = parsed.collect()
+    assert [list(r.f) for r in got] == rows
+    assert [r.n for r in got] == [len(row) for row in rows]
