@@ -125,3 +125,34 @@ def species_counts_by_park(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = records.one_per_record(both.select(*records.RECORD_KEY, "park_name", "species"))
     counts = frequency.value_counts(recs.withColumnRenamed("park_name", "park"), "species", by=["release_id", "park"])
     return counts.orderBy("release_id", "park", "species")
+
+
+PARK_SPECIES_DIVERSITY_SQL = f"""
+WITH c AS ({SPECIES_COUNTS_BY_PARK_SQL.replace("ORDER BY release_id, park, species", "")}),
+r AS (SELECT *, row_number() OVER (PARTITION BY release_id, park ORDER BY n DESC, species) AS k FROM c)
+SELECT release_id, park, count(*) AS n_species, sum(n)::BIGINT AS n_trees,
+       max(CASE WHEN k = 1 THEN species END) AS top_species,
+       max(CASE WHEN k = 1 THEN n END) / sum(n) AS top_share
+FROM r GROUP BY release_id, park ORDER BY release_id, park
+"""
+
+
+def park_species_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per park and release: how many species its trees belong to, how many trees,
+    the most common species (ties: first in code-point order) and its share.
+    Columns: release_id, park, n_species, n_trees, top_species, top_share.
+
+    Built on the (park, species) frequency table, one row per pair, so a park
+    with a third of all trees is one group of a few species rows.
+    """
+    counts = species_counts_by_park(spark, data_dir)
+    per = counts.groupBy("release_id", "park").agg(
+        F.count(F.lit(1)).alias("n_species"),
+        F.sum("n").alias("n_trees"),
+        F.min_by("species", F.struct((-F.col("n")).alias("m"), F.col("species").alias("s"))).alias("top_species"),
+        F.max("n").alias("top_n"),
+    )
+    out = per.withColumn("top_share", F.col("top_n") / F.col("n_trees"))
+    return out.select("release_id", "park", "n_species", "n_trees", "top_species", "top_share").orderBy(
+        "release_id", "park"
+    )

@@ -86,6 +86,10 @@ SCHEMAS = [
     (quality.park_name_variants, "name_group string, park string, n bigint, n_variants bigint"),
     (quality.treatment_date_outliers, "release_id bigint, years_off int, n bigint"),
     (quality.species_counts_by_park, "release_id bigint, park string, species string, n bigint"),
+    (
+        quality.park_species_diversity,
+        "release_id bigint, park string, n_species bigint, n_trees bigint, top_species string, top_share double",
+    ),
 ]
 
 
