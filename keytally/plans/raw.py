@@ -300,13 +300,18 @@ ORDER BY release_id, line_no
 def short_row_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Records whose field count differs from their header's, written to their
     own table for review. Columns: release_id, line_no, n_fields, expected, value."""
-    counted = raw_lines.record_field_counts(tables.injection_lines(spark, data_dir))
+    counted = raw_lines.record_field_counts(accepted_lines(tables.injection_lines(spark, data_dir)))
     odd = counted.where(F.col("n_fields") != F.col("expected")).orderBy("release_id", "line_no")
     return sinks.export_table(odd, out or fresh_path(spark, "short_row_quarantine"), ordered=True)
 
 
 def release_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records with each field column given the narrowest type all its
-    values fit (bigint, else double, else string), decided by one extra pass."""
-    recs = ingested(tables.injection_lines(spark, data_dir))
+    values fit (bigint, else double, else string).
+
+    The parsed records are materialized once in the shared checkpoint folder;
+    one extra pass over that copy decides the types, and the typed result reads
+    it again, so the lines are parsed only once.
+    """
+    recs = sinks.materialize(ingested(tables.injection_lines(spark, data_dir)))
     return apply_types(recs, infer_types(recs, FIELD_NAMES))
