@@ -1 +1,11 @@
-"""End-to-end jobs over the release tables, one function of ``(spark, data_dir)`` each."""
+"""End-to-end jobs over the release tables, one function of ``(spark, data_dir)`` each.
+
+- ``parsed``: the parsed releases (``injections``): counts, park lists, top parks, shared
+  parks, per-release and all-time reports, row filters and exports.
+- ``raw``: the raw files (``injection_lines``): header-bound ingest, per-file reports, header
+  check, field-count quarantine, typed ingest.
+- ``combined``: both forms together, and the upsert into one curated record table.
+- ``checks``: column profile and the typed read with its quarantine.
+- ``estimates``: distinct-count and heavy-hitter estimates with stated error.
+- ``quality``: late deliveries, park-name spellings, treatment-date outliers, species per park.
+"""

@@ -23,7 +23,10 @@ SCHEMAS = [
     (parsed.all_time_top_parks, "rank int, park string, n bigint"),
     (
         parsed.park_rows,
-        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string, civic_no string, street string, side string, park_name string, species string, dbh_cm string, treated_on string, product string, x string, y string, loaded_at timestamp",
+        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string,"
+        " civic_no string, street string, side string, park_name string, species string,"
+        " dbh_cm string, treated_on string, product string, x string, y string,"
+        " loaded_at timestamp",
     ),
     (parsed.first_parks_alphabetical, "position int, park string"),
     (parsed.record_lines_export, "value string"),
@@ -35,7 +38,10 @@ SCHEMAS = [
     (parsed.common_parks, "park string"),
     (
         parsed.drop_incomplete_rows,
-        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string, civic_no string, street string, side string, park_name string, species string, dbh_cm string, treated_on string, product string, x string, y string, loaded_at timestamp",
+        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string,"
+        " civic_no string, street string, side string, park_name string, species string,"
+        " dbh_cm string, treated_on string, product string, x string, y string,"
+        " loaded_at timestamp",
     ),
     (parsed.unquoted_park_names, "release_id bigint, line_no bigint, park_name string"),
     (parsed.park_join_counts, "park string, n_a bigint, n_b bigint"),
@@ -43,11 +49,13 @@ SCHEMAS = [
     (parsed.street_top_values, "rank int, street string, n bigint"),
     (
         checks.column_profile,
-        "release_id bigint, column string, n_rows bigint, n_null bigint, n_empty bigint, n_distinct bigint, max_chars int",
+        "release_id bigint, column string, n_rows bigint, n_null bigint, n_empty bigint,"
+        " n_distinct bigint, max_chars int",
     ),
     (
         checks.typed_injections,
-        "release_id bigint, line_no bigint, park_name string, dbh_cm double, x double, y double, treated_on date",
+        "release_id bigint, line_no bigint, park_name string, dbh_cm double, x double, y double,"
+        " treated_on date",
     ),
     (raw.file_tree_counts, "release_id bigint, n bigint"),
     (raw.file_present_counts, "release_id bigint, n bigint"),
@@ -59,36 +67,45 @@ SCHEMAS = [
     (raw.header_free_lines, "release_id bigint, line_no bigint, value string"),
     (
         raw.release_ingest,
-        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string, civic_no string, street string, side string, park_name string, species string, dbh_cm string, treated_on string, product string, x string, y string",
+        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string,"
+        " civic_no string, street string, side string, park_name string, species string,"
+        " dbh_cm string, treated_on string, product string, x string, y string",
     ),
     (
         raw.release_ingest_inferred,
-        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string, civic_no string, street string, side string, park_name string, species string, dbh_cm string, treated_on string, product string, x double, y double",
+        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string,"
+        " civic_no string, street string, side string, park_name string, species string,"
+        " dbh_cm string, treated_on string, product string, x double, y double",
     ),
     (
         raw.header_check,
-        "release_id bigint, has_bom boolean, has_cr boolean, same_names boolean, same_order boolean, park_position int",
+        "release_id bigint, has_bom boolean, has_cr boolean, same_names boolean,"
+        " same_order boolean, park_position int",
     ),
     (raw.short_row_quarantine, "release_id bigint, line_no bigint, n_fields int, expected int, value string"),
     (combined.common_parks_all_years, "release_id bigint, prev_release_id bigint, park string"),
     (combined.park_counts_all_releases, "release_id bigint, park string, n bigint"),
     (
         combined.release_merge,
-        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string, civic_no string, street string, side string, park_name string, species string, dbh_cm string, treated_on string, product string, x string, y string, source string",
+        "release_id bigint, line_no bigint, borough_code string, borough string, site_type string,"
+        " civic_no string, street string, side string, park_name string, species string,"
+        " dbh_cm string, treated_on string, product string, x string, y string, source string",
     ),
     (estimates.approx_distinct_parks_by_release, "release_id bigint, est_parks double"),
     (estimates.approx_distinct_parks, "est_parks double"),
     (estimates.approx_top_parks, "release_id bigint, park string, est_n double"),
     (
         quality.release_lateness,
-        "release_id bigint, n_records bigint, n_late bigint, late_share double, median_delay_days double, max_delay_days double",
+        "release_id bigint, n_records bigint, n_late bigint, late_share double,"
+        " median_delay_days double, max_delay_days double",
     ),
     (quality.park_name_variants, "name_group string, park string, n bigint, n_variants bigint"),
     (quality.treatment_date_outliers, "release_id bigint, years_off int, n bigint"),
     (quality.species_counts_by_park, "release_id bigint, park string, species string, n bigint"),
     (
         quality.park_species_diversity,
-        "release_id bigint, park string, n_species bigint, n_trees bigint, top_species string, top_share double",
+        "release_id bigint, park string, n_species bigint, n_trees bigint, top_species string,"
+        " top_share double",
     ),
 ]
 
