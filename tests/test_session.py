@@ -6,9 +6,12 @@ from keytally.session import ensure_checkpoint_dir, fresh_path, path_exists, sto
 
 
 def test_storage_root_is_the_checkpoint_folder(spark):
-    # The test session sets a checkpoint folder and no spark.checkpoint.dir.
+    # The session's spark.checkpoint.dir wins; without one, the context's
+    # checkpoint folder is used.
     ensure_checkpoint_dir(spark)
-    assert storage_root(spark) == spark.sparkContext.getCheckpointDir()
+    expected = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert storage_root(spark) == expected
+    assert spark.sparkContext.getCheckpointDir()
 
 
 def test_fresh_paths_are_new_and_under_the_root(spark):
