@@ -54,15 +54,22 @@ rec AS (SELECT release_id, line_no, """ + ", ".join(
 """
 
 
+def accepted_release_headers(lines: DataFrame, fields: list[str] = FIELD_NAMES) -> DataFrame:
+    """The header table (one row per release) of releases whose header has the
+    expected names; lines of other releases find no header and give no record."""
+    return raw_lines.release_headers(accepted_headers(lines), fields)
+
+
 def ingested(lines: DataFrame) -> DataFrame:
     """The records of raw lines as string-typed rows named by each file's header,
-    from releases whose header has the expected names."""
-    return raw_lines.parse_records(accepted_lines(lines))
+    from releases whose header has the expected names. The lines meet their
+    header in one broadcast join."""
+    return raw_lines.parse_records(lines, headers=accepted_release_headers(lines))
 
 
 def present_parks(lines: DataFrame) -> DataFrame:
     """release_id and park of every record with a present park name."""
-    recs = raw_lines.parse_records(accepted_lines(lines), fields=[PARK])
+    recs = raw_lines.parse_records(lines, fields=[PARK], headers=accepted_release_headers(lines, [PARK]))
     return recs.where(is_present(PARK)).select("release_id", F.col(PARK).alias("park"))
 
 
