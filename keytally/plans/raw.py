@@ -246,17 +246,23 @@ FROM n ORDER BY release_id
 
 
 def check_headers(lines: DataFrame, expected: list[str] = FIELD_NAMES) -> DataFrame:
-    """Per release with a line 1: has_bom, has_cr, same_names, same_order, park_position."""
-    head = lines.where(F.col("line_no") == raw_lines.HEADER_LINE_NO)
-    text = strip_one_cr(F.col("value"))
-    names = header_names(text)
+    """Per release with a line 1: has_bom, has_cr, same_names, same_order, park_position.
+
+    The header's names are built once as a column and compared from there, so
+    the plan holds one copy of the line clean-up however many checks use it.
+    """
+    head = lines.where(F.col("line_no") == raw_lines.HEADER_LINE_NO).select(
+        "release_id", "value", header_names(strip_one_cr(F.col("value"))).alias("_names")
+    )
+    names = F.col("_names")
     want = F.array(*[F.lit(n) for n in expected])
+    sorted_want = F.array(*[F.lit(n) for n in sorted(expected)])
     position = F.array_position(names, PARK).cast("int")
     return head.select(
         "release_id",
         F.col("value").startswith(BOM).alias("has_bom"),
         F.col("value").endswith("\r").alias("has_cr"),
-        (F.array_sort(names) == F.array_sort(want)).alias("same_names"),
+        (F.sort_array(names) == sorted_want).alias("same_names"),
         (names == want).alias("same_order"),
         F.when(position > 0, position - 1).alias("park_position"),
     )
