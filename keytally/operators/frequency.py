@@ -27,7 +27,9 @@ def present_count(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     return df.agg(F.count_if(is_present(key)).alias(name))
 
 
-def counts_by(df: DataFrame, by: Sequence[str], key: str, total: str = "n_rows", present: str = "n_present") -> DataFrame:
+def counts_by(
+    df: DataFrame, by: Sequence[str], key: str, total: str = "n_rows", present: str = "n_present"
+) -> DataFrame:
     """Per group: all rows and rows whose key is present."""
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias(total),
@@ -35,7 +37,9 @@ def counts_by(df: DataFrame, by: Sequence[str], key: str, total: str = "n_rows",
     )
 
 
-def value_counts(df: DataFrame, key: str, by: Sequence[str] = (), name: str = "n", alias: str | None = None) -> DataFrame:
+def value_counts(
+    df: DataFrame, key: str, by: Sequence[str] = (), name: str = "n", alias: str | None = None
+) -> DataFrame:
     """Rows per present key (within ``by`` groups), unordered.
 
     ``alias`` renames the key column in the result.

@@ -11,7 +11,8 @@ from keytally.session import fresh_path
 from keytally.sources import sinks, tables
 from keytally.sources.tables import FIELD_NAMES, PARK
 
-COLUMN_PROFILE_SQL = f"WITH d AS (SELECT DISTINCT release_id, line_no, {', '.join(FIELD_NAMES)} FROM injections)\n" + "\nUNION ALL\n".join(
+_PROFILE_INPUT = f"WITH d AS (SELECT DISTINCT release_id, line_no, {', '.join(FIELD_NAMES)} FROM injections)\n"
+COLUMN_PROFILE_SQL = _PROFILE_INPUT + "\nUNION ALL\n".join(
     f"""SELECT release_id, '{c}' AS "column", count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
        count(*) FILTER (WHERE {c} = '') AS n_empty, count(DISTINCT nullif({c}, '')) AS n_distinct,
        CAST(max(length(nullif({c}, ''))) AS INTEGER) AS max_chars

@@ -85,7 +85,8 @@ WITH d AS (
          WHEN regexp_full_match(treated_on, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
            THEN TRY_CAST(try_strptime(treated_on, '%d/%m/%Y') AS DATE) END AS treated
   FROM injections),
-o AS (SELECT d.release_id, CAST(year(d.treated) - r.year AS INTEGER) AS years_off FROM d JOIN releases r USING (release_id))
+o AS (SELECT d.release_id, CAST(year(d.treated) - r.year AS INTEGER) AS years_off
+      FROM d JOIN releases r USING (release_id))
 SELECT release_id, years_off, count(*) AS n FROM o WHERE years_off IS NULL OR years_off <> 0
 GROUP BY ALL ORDER BY release_id, years_off NULLS LAST
 """

@@ -87,7 +87,9 @@ def start_release_ingest(
     lines: DataFrame, out: str, state: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Appends every record of the arriving lines to ``out`` once its header is known."""
-    return start(lines, lambda batch, bid: ingest_batch(batch, bid, out, state), checkpoint, mode="append", trigger=trigger)
+    return start(
+        lines, lambda batch, bid: ingest_batch(batch, bid, out, state), checkpoint, mode="append", trigger=trigger
+    )
 
 
 def ingested_table(spark: SparkSession, out: str) -> DataFrame:

@@ -168,7 +168,9 @@ def start_new_parks(rows: DataFrame, sink: str, checkpoint: str, trigger: dict |
     The parks already written are the seen set; each batch drops them.
     """
     located = rows.where(is_present(PARK)).select(PARK, "loaded_at", "release_id")
-    return start(located, lambda batch, bid: emit_new_parks(batch, bid, sink), checkpoint, mode="append", trigger=trigger)
+    return start(
+        located, lambda batch, bid: emit_new_parks(batch, bid, sink), checkpoint, mode="append", trigger=trigger
+    )
 
 
 def new_parks_table(spark: SparkSession, sink: str) -> DataFrame:
