@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keytally.llm import packing, token_counts, token_files
+from keytally.llm import packing, simhash, token_counts, token_files, warc
 from keytally.llm.tokenizing import read_tokenizer
 from keytally.session import fresh_path
 
 CONTEXT_TOKENS = 1024
+SHINGLE_WORDS = 3
+MAX_BITS = 3
+# The date of the archived records; the pages have none of their own.
+CAPTURED_AT = "2024-01-01T00:00:00Z"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +35,16 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, each ended by token 0, in sequences of at most 1,024 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), read_tokenizer("byte_bpe_50k.json"), CONTEXT_TOKENS, end_id=0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives that store a repeated payload once and returns
+    what the archives hold."""
+    path = fresh_path(spark, "web-archives")
+    warc.write_archives(table(spark, data_dir, "pages"), path, CAPTURED_AT)
+    return warc.read_archives(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and its group of near duplicates."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
