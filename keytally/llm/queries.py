@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keytally.llm import packing, simhash, token_counts, token_files, warc
+from keytally.llm import packing, repeated_passages, simhash, token_counts, token_files, vector_search, warc
 from keytally.llm.tokenizing import read_tokenizer
 from keytally.session import fresh_path
 
 CONTEXT_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+REPEATED_WORDS = 13
 # The date of the archived records; the pages have none of their own.
 CAPTURED_AT = "2024-01-01T00:00:00Z"
 
@@ -48,3 +50,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and its group of near duplicates."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other vectors closest to every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.top_products(vectors, F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those removed as repeats of an earlier document, and a
+    digest of the rest."""
+    found = repeated_passages.remove_repeated_passages(table(spark, data_dir, "documents"), REPEATED_WORDS)
+    kept = F.regexp_replace(F.regexp_replace("text", r"[ \x09-\x0D]+", " "), "^ | $", "")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
