@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.llm import packing, repeated_passages, simhash, token_counts, token_files, vector_search, warc
-from keytally.llm.tokenizing import read_tokenizer
+from keytally.llm import packing, repeated_passages, sentencepiece_codec, simhash, token_counts, token_files, toxicity, vector_search, warc
+from keytally.llm.tokenizing import read_tokenizer, tokenizer_path
 from keytally.session import fresh_path
 
 CONTEXT_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 REPEATED_WORDS = 13
+# In the order in which they are predicted.
+CATEGORIES = ("low_quality", "toxic")
+TOXIC_FROM = 0.5
 # The date of the archived records; the pages have none of their own.
 CAPTURED_AT = "2024-01-01T00:00:00Z"
 
@@ -64,3 +67,22 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages.remove_repeated_passages(table(spark, data_dir, "documents"), REPEATED_WORDS)
     kept = F.regexp_replace(F.regexp_replace("text", r"[ \x09-\x0D]+", " "), "^ | $", "")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    model = sentencepiece_codec.read_model(tokenizer_path("piece_bpe_32k.model"))
+    return sentencepiece_codec.encode_documents(table(spark, data_dir, "documents"), model, kind="bpe")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, carried: str | None = None) -> DataFrame:
+    """Probabilities of low quality and toxicity, and whether a text counts as toxic,
+    from a chain fitted to the labelled ones among ``docs``."""
+    given = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    chain = toxicity.train(docs, given, CATEGORIES)
+    return toxicity.score(docs, chain, CATEGORIES, carried=carried).withColumn("is_toxic", F.col("toxic") >= TOXIC_FROM)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity scores of every document."""
+    return toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))

@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm.arrow import id_and_text, map_texts, slices
+from keytally.session import fresh_path
 
 PHRASE_WORDS = 5
 CACHED_WORDS = 500_000
@@ -101,9 +103,12 @@ def _keys(docs: DataFrame, window: int) -> DataFrame:
     return map_texts(docs, run, "doc_id long, key long")
 
 
-def _shared(keys: DataFrame) -> DataFrame:
+def _shared(keys: DataFrame, folder: str) -> DataFrame:
     """Rows of ``keys`` (doc_id, key) whose key several documents have, with the
-    smallest id of these as ``first``."""
+    smallest id of these as ``first``. The rows are kept in ``folder``, so that they
+    aren't worked out for each of the two uses."""
+    keys.write.parquet(folder)
+    keys = keys.sparkSession.read.schema(keys.schema).parquet(folder)
     holders = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     return keys.join(holders.where("first < last").drop("last"), "key")
 
@@ -114,47 +119,92 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, text, keys in zip(*batch.columns, strict=True):
-                hashes = word_hashes(split_words(text.as_py()))
-                among = np.isin(least_phrases(hashes, window), keys.values.to_numpy().view(np.uint64))
-                found = np.unique(run_hashes(hashes, window)[among]).view(np.int64)
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([name.as_py()] * len(found), pa.int64()), "key": pa.array(found)})
+            lists, start = batch.column(2), 0
+            for ids, texts in slices(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = []
+                for text, keys in zip(texts, lists[start : start + len(ids)], strict=True):
+                    hashes = word_hashes(split_words(text))
+                    among = np.isin(least_phrases(hashes, window), keys.values.to_numpy().view(np.uint64))
+                    found.append(np.unique(run_hashes(hashes, window)[among]))
+                start += len(ids)
+                names = np.repeat(np.array(ids, np.int64), [len(own) for own in found])
+                yield pa.RecordBatch.from_pydict({"doc_id": names, "key": np.concatenate(found).view(np.int64)})
 
     return docs.select("doc_id", "text", "keys").mapInArrow(run, "doc_id long, key long")
 
 
-def automaton(patterns: dict[tuple[int, ...], tuple[int, int]]) -> ahocorasick.Automaton:
-    """Finds sequences of numbers; each gives its value where it ends."""
-    found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for pattern, value in patterns.items():
-        found.add_word(pattern, value)
-    found.make_automaton()
-    return found
-
-
-def covered(ids: list[int], texts: list[list[bytes]], known: list[dict[int, int]], window: int) -> list[np.ndarray]:
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark drop a step's shuffle files once its result is stored, not when the
+    driver happens to collect its garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def confirmed_repeats(docs: DataFrame, window: int) -> DataFrame:
+    """Columns doc_id and known: the hashes of a document's windows that an earlier
+    document has, each with the first one that does. ``docs`` has doc_id and text."""
+    spark = docs.sparkSession
+    folder = fresh_path(spark, "repeated-passages")
+    docs = docs.where("doc_id is not null")
+    with _shuffles_dropped(spark):
+        phrases = _shared(_keys(docs, window), f"{folder}/phrases")
+        phrases.groupBy("doc_id").agg(F.collect_list("key").alias("keys")).write.parquet(f"{folder}/suspects")
+        suspects = spark.read.schema("doc_id long, keys array<long>").parquet(f"{folder}/suspects")
+        repeats = _shared(_windows(docs.join(suspects, "doc_id"), window), f"{folder}/windows")
+        known = F.collect_list(F.struct("key", "first")).alias("known")
+        repeats.where(F.col("first") < F.col("doc_id")).groupBy("doc_id").agg(known).write.parquet(f"{folder}/confirmed")
+    return spark.read.schema("doc_id long, known array<struct<key: long, first: long>>").parquet(f"{folder}/confirmed")
+
+
+def spelled(numbers: np.ndarray, digits: int) -> str:
+    """Each number as ``digits`` characters. Every place has an alphabet of its own, so a
+    match can't begin within a number; small alphabets keep the automaton fast."""
+    places = np.arange(digits, dtype=np.uint32)
+    found = (numbers.astype(np.uint32)[:, None] >> (7 * places)) & 127 | (places + 1) << 7
+    return found.astype("<u4").tobytes().decode("utf-32-le")
+
+
+def covered(ids: list[int | None], texts: list[list[bytes]], known: list[dict[int, int]], window: int) -> list[np.ndarray]:
     """Which words of each document to remove. ``known`` has, for each document, the
-    first holder of its recurring windows by their hashes."""
+    hashes of its windows that an earlier document has, with the first that does.
+
+    Neighbouring windows make one passage. A passage counts in any document that comes
+    after the first holders of all its windows."""
+    gone = [np.zeros(len(words), bool) for words in texts]
+    if not any(known):
+        return gone
     numbers: dict[bytes, int] = {}
-    symbols = [tuple([numbers.setdefault(word, len(numbers)) for word in words]) for words in texts]
-    patterns: dict[tuple[int, ...], int] = {}
-    for words, own, firsts in zip(texts, symbols, known, strict=True):
-        if firsts:
-            hashes = run_hashes(word_hashes(words), window)
-            for at in np.flatnonzero(np.isin(hashes, np.fromiter(firsts, np.uint64, len(firsts)))).tolist():
-                patterns[own[at : at + window]] = firsts[int(hashes[at])]
-    gone = [np.zeros(len(own), bool) for own in symbols]
-    if patterns:
-        passages = automaton(patterns)
-        for name, own, mask in zip(ids, symbols, gone, strict=True):
-            if name is None or len(own) < window:
-                continue
-            edges = np.zeros(len(own) + 1, np.int64)
-            for end, first in passages.iter(own):
-                if first < name:
-                    edges[end - window + 1] += 1
-                    edges[end + 1] -= 1
-            mask[:] = np.cumsum(edges[:-1]) > 0
+    symbols = [np.array([numbers.setdefault(word, len(numbers)) for word in words], np.uint32) for words in texts]
+    digits = max(1, -(-len(numbers).bit_length() // 7))
+    spellings = [spelled(own, digits) for own in symbols]
+    passages: dict[str, tuple[int, int]] = {}
+    for words, spelling, firsts in zip(texts, spellings, known, strict=True):
+        if not firsts:
+            continue
+        hashes = run_hashes(word_hashes(words), window)
+        at = np.flatnonzero(np.isin(hashes, np.fromiter(firsts, np.uint64, len(firsts))))
+        for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
+            start, end = int(part[0]), int(part[-1]) + window
+            last = max(firsts[own] for own in hashes[part].tolist())
+            text = spelling[start * digits : end * digits]
+            passages[text] = (end - start, min(last, passages.get(text, (0, last))[1]))
+    automaton = ahocorasick.Automaton()
+    for passage, value in passages.items():
+        automaton.add_word(passage, value)
+    automaton.make_automaton()
+    for name, spelling, mask in zip(ids, spellings, gone, strict=True):
+        if name is None:
+            continue
+        for end, (length, last) in automaton.iter(spelling):
+            if last < name:
+                after = (end + 1) // digits
+                mask[after - length : after] = True
     return gone
 
 
@@ -181,11 +231,7 @@ def remove_repeated_passages(
     texts = id_and_text(docs, id_column, text_column)
     more = [F.col(carried)] if carried else []
     full = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), *more)
-    phrases = _shared(_keys(texts.where("doc_id is not null"), window))
-    suspects = phrases.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    windows = _shared(_windows(full.join(suspects, "doc_id"), window))
-    repeats = windows.where(F.col("first") < F.col("doc_id"))
-    confirmed = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first")).alias("known"))
+    confirmed = confirmed_repeats(texts, window)
     marked = full.join(confirmed, "doc_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
