@@ -65,7 +65,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, those removed as repeats of an earlier document, and a
     digest of the rest."""
     found = repeated_passages.remove_repeated_passages(table(spark, data_dir, "documents"), REPEATED_WORDS)
-    kept = F.regexp_replace(F.regexp_replace("text", r"[ \x09-\x0D]+", " "), "^ | $", "")
+    kept = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]+", " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
 
 

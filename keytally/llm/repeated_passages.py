@@ -15,12 +15,14 @@ to locate every occurrence.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,44 +172,63 @@ def spelled(numbers: np.ndarray, digits: int) -> str:
     return found.astype("<u4").tobytes().decode("utf-32-le")
 
 
-def covered(ids: list[int | None], texts: list[list[bytes]], known: list[dict[int, int]], window: int) -> list[np.ndarray]:
+Known = tuple[np.ndarray, np.ndarray]
+
+
+def covered(ids: list[int | None], texts: list[list[bytes]], known: list[Known], window: int) -> list[np.ndarray]:
     """Which words of each document to remove. ``known`` has, for each document, the
-    hashes of its windows that an earlier document has, with the first that does.
+    hashes of its windows that an earlier document has, and the first that does.
 
     Neighbouring windows make one passage. A passage counts in any document that comes
     after the first holders of all its windows."""
     gone = [np.zeros(len(words), bool) for words in texts]
-    if not any(known):
-        return gone
-    numbers: dict[bytes, int] = {}
-    symbols = [np.array([numbers.setdefault(word, len(numbers)) for word in words], np.uint32) for words in texts]
-    digits = max(1, -(-len(numbers).bit_length() // 7))
-    spellings = [spelled(own, digits) for own in symbols]
-    passages: dict[str, tuple[int, int]] = {}
-    for words, spelling, firsts in zip(texts, spellings, known, strict=True):
-        if not firsts:
+    found: dict[tuple[bytes, ...], int] = {}
+    for words, (keys, firsts) in zip(texts, known, strict=True):
+        if not len(keys):
             continue
+        order = np.argsort(keys)
+        keys, firsts = keys[order], firsts[order]
         hashes = run_hashes(word_hashes(words), window)
-        at = np.flatnonzero(np.isin(hashes, np.fromiter(firsts, np.uint64, len(firsts))))
+        place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        at = np.flatnonzero(keys[place] == hashes)
         for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
-            start, end = int(part[0]), int(part[-1]) + window
-            last = max(firsts[own] for own in hashes[part].tolist())
-            text = spelling[start * digits : end * digits]
-            passages[text] = (end - start, min(last, passages.get(text, (0, last))[1]))
+            passage = tuple(words[part[0] : part[-1] + window])
+            last = int(firsts[place[part]].max())
+            found[passage] = min(last, found.get(passage, last))
+    if not found:
+        return gone
+    # Words outside all passages share the number zero.
+    numbers = {word: n for n, word in enumerate(dict.fromkeys(word for passage in found for word in passage), 1)}
+    digits = -(-len(numbers).bit_length() // 7)
+
+    def spelling(words: Sequence[bytes]) -> str:
+        return spelled(np.fromiter(map(numbers.get, words, repeat(0)), np.uint32, len(words)), digits)
+
     automaton = ahocorasick.Automaton()
-    for passage, value in passages.items():
-        automaton.add_word(passage, value)
+    for passage, last in found.items():
+        automaton.add_word(spelling(passage), (len(passage), last))
     automaton.make_automaton()
-    for name, spelling, mask in zip(ids, spellings, gone, strict=True):
+    for name, words, mask in zip(ids, texts, gone, strict=True):
         if name is None:
             continue
-        for end, (length, last) in automaton.iter(spelling):
+        for end, (length, last) in automaton.iter(spelling(words)):
             if last < name:
                 after = (end + 1) // digits
                 mask[after - length : after] = True
     return gone
 
 
+def _known(lists: pa.ListArray) -> list[Known]:
+    """Hashes and first holders of each row; empty for null."""
+    fields, start = lists.flatten(), 0
+    keys, firsts = (fields.field(n).to_numpy(zero_copy_only=False) for n in range(2))
+    out = []
+    for length in pc.fill_null(pc.list_value_length(lists), 0).to_pylist():
+        out.append((keys[start : start + length].view(np.uint64), firsts[start : start + length]))
+        start += length
+    return out
+
+
 def without(text: str, gone: np.ndarray) -> str:
     """``text`` without the marked words and the white space after each."""
     if not gone.any():
@@ -241,8 +262,7 @@ def remove_repeated_passages(
             start = 0
             for ids, texts in slices(columns["doc_id"].to_pylist(), columns["text"].to_pylist()):
                 words = [split_words(text) for text in texts]
-                firsts = [{} if own is None else {x["key"] & (1 << 64) - 1: x["first"] for x in own} for own in known[start : start + len(ids)].to_pylist()]
-                gone = covered(ids, words, firsts, window)
+                gone = covered(ids, words, _known(known[start : start + len(ids)]), window)
                 out = {name: column[start : start + len(ids)] for name, column in columns.items()}
                 out["text"] = pa.array([without(text, own) for text, own in zip(texts, gone, strict=True)], pa.string())
                 out["n_words"] = pa.array([len(own) for own in words], pa.int64())
