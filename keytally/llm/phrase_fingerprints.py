@@ -9,7 +9,6 @@ it that two fingerprints have in common estimates how much of their texts is ali
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -17,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytally.llm.arrow import SLICE_CHARS
+from keytally.llm.arrow import SLICE_CHARS, slices
 
 LEVELS = 4
 # Phrases of the first level are a few characters long and common to most texts.
 FIRST_NAMED = 2
 BINS = 64
 DIGITS = 4
+# Rows worked on together.
+ROWS = 500
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -122,19 +123,17 @@ def with_fingerprints(docs: DataFrame, texts: Mapping[str, str]) -> DataFrame:
     schema = docs.select(*[F.col(f"`{name}`") for name in others], *[F.lit("").alias(new) for new in texts.values()]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            out = {name: columns[name] for name in others}
-            for old, new in texts.items():
-                own, found, at = [text or "" for text in columns[old].to_pylist()], [], 0
-                while at < len(own):
-                    end, size = at + 1, len(own[at])
-                    while end < len(own) and size + len(own[end]) <= SLICE_CHARS // 4:
-                        size += len(own[end])
-                        end += 1
-                    found += fingerprints(own[at:end])
-                    at = end
-                out[new] = pa.array(found, pa.string())
-            yield pa.RecordBatch.from_pydict(out)
+        for whole in batches:
+            for start in range(0, len(whole), ROWS):
+                batch = whole.slice(start, ROWS)
+                columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+                given = {new: [text or "" for text in columns[old].to_pylist()] for old, new in texts.items()}
+                # A text that comes several times is parsed once.
+                each = dict.fromkeys(text for own in given.values() for text in own)
+                for _, part in slices([*each], [*each], SLICE_CHARS // 4):
+                    each.update(zip(part, fingerprints(part), strict=True))
+                out = {name: columns[name] for name in others}
+                out |= {new: pa.array([each[text] for text in own], pa.string()) for new, own in given.items()}
+                yield pa.RecordBatch.from_pydict(out)
 
     return docs.mapInArrow(run, schema)
