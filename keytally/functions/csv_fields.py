@@ -1,10 +1,11 @@
 """Quoted-CSV fields of raw text lines, as JVM column expressions.
 
-A line's fields split at commas outside double quotes. A field that starts with
-a quote runs to its closing quote (or to the end of the line when the quote is
-never closed), loses its outer quotes, and each doubled quote inside it becomes
-one. An unquoted empty field is null; a quoted empty field is the empty string.
-All other text is kept byte for byte: nothing is trimmed or normalised.
+A line's fields split at commas outside double quotes; a quote that is never closed
+runs to the end of the line. A field that starts with a quote loses it, and its
+closing quote if that ends the field, and each doubled quote inside becomes one. An
+unquoted empty field is null; a quoted empty field is the empty string. All other
+text is kept byte for byte: nothing is trimmed or normalised, and quotes inside a
+field that doesn't start with one stay.
 
 These are plain regular-expression expressions, so they run inside whole-stage
 code generation. Spark's CSV reader is not used for lines because it reads a
@@ -18,11 +19,10 @@ from pyspark.sql import functions as F
 
 # The byte-order mark some editors put at the start of a file.
 BOM = "\ufeff"
-# One field after its leading comma: a quoted field (pairs of quotes stand for
-# one quote; a missing closing quote runs to the end) or unquoted text.
-_FIELD = r',("(?:[^"]|"")*(?:"|\z)|[^,]*)'
-# The inside of a quoted field, without the outer quotes.
-_QUOTED_BODY = r'^"((?:[^"]|"")*)"?\z'
+# One field after its leading comma: text without commas or quotes, and stretches from
+# a quote to the next one or the end. Nothing is tried twice (possessive repeats), so a
+# field's length costs no stack.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 # A stretch between a quote and the next quote (or the end), for field counting.
 _QUOTED_STRETCH = r'"[^"]*"?'
 
@@ -48,7 +48,10 @@ def raw_fields(line: Column) -> Column:
 
 def decode_field(raw: Column) -> Column:
     """One raw field's value: unquoted and undoubled, '' for ``""``, null for nothing."""
-    body = F.regexp_replace(F.regexp_extract(raw, _QUOTED_BODY, 1), '""', '"')
+    quotes = F.length(raw) - F.length(F.replace(raw, F.lit('"'), F.lit("")))
+    closed = raw.endswith('"') & (quotes % 2 == 0)
+    inside = raw.substr(F.lit(2), F.length(raw) - F.when(closed, 2).otherwise(1))
+    body = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(raw.startswith('"'), body).when(raw == F.lit(""), F.lit(None).cast("string")).otherwise(raw)
 
 

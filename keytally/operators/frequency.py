@@ -76,6 +76,9 @@ def ranked_top(
     ``order`` must make rows unique within a group (end it with the key) so the
     cut at rank ``k`` is deterministic.
     """
+    if not by:
+        # Each task keeps its first k, so only these meet in one place.
+        df = df.orderBy(*order).limit(k)
     window = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)
 

@@ -434,5 +434,6 @@ def record_lines_export(spark: SparkSession, data_dir: str, out: str | None = No
     inj = tables.injections(spark, data_dir)
     path = out or fresh_path(spark, "record_lines")
     sinks.write_lines(inj, path, ["release_id", "line_no", PARK])
-    return spark.read.text(path)
+    # A field may hold a carriage return, which doesn't end a line here.
+    return spark.read.option("lineSep", "\n").text(path)
 

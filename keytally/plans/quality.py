@@ -118,14 +118,18 @@ GROUP BY ALL ORDER BY release_id, park, species
 """
 
 
-def species_counts_by_park(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per (park, species) in every release, both present. Columns:
-    release_id, park, species, n."""
+def park_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per (park, species) in every release, both present, in no order."""
     inj = tables.injections(spark, data_dir)
     both = inj.where(is_present("park_name") & is_present("species"))
     recs = records.one_per_record(both.select(*records.RECORD_KEY, "park_name", "species"))
-    counts = frequency.value_counts(recs.withColumnRenamed("park_name", "park"), "species", by=["release_id", "park"])
-    return counts.orderBy("release_id", "park", "species")
+    return frequency.value_counts(recs.withColumnRenamed("park_name", "park"), "species", by=["release_id", "park"])
+
+
+def species_counts_by_park(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per (park, species) in every release, both present. Columns:
+    release_id, park, species, n."""
+    return park_species_counts(spark, data_dir).orderBy("release_id", "park", "species")
 
 
 PARK_SPECIES_DIVERSITY_SQL = f"""
@@ -146,7 +150,7 @@ def park_species_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     Built on the (park, species) frequency table, one row per pair, so a park
     with a third of all trees is one group of a few species rows.
     """
-    counts = species_counts_by_park(spark, data_dir)
+    counts = park_species_counts(spark, data_dir)
     per = counts.groupBy("release_id", "park").agg(
         F.count(F.lit(1)).alias("n_species"),
         F.sum("n").alias("n_trees"),

@@ -94,9 +94,11 @@ GROUP BY a.release_id ORDER BY release_id
 
 
 def file_tree_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Records per raw file (0 with only a header, blank lines or header copies),
-    also written as 'release_id,n' lines. Columns: release_id, n."""
-    annotated = raw_lines.annotate_lines(tables.injection_lines(spark, data_dir))
+    """Records per raw file (0 with only a header, blank lines or header copies, or
+    with a header that is rejected from ingest), also written as 'release_id,n' lines.
+    Columns: release_id, n."""
+    lines = tables.injection_lines(spark, data_dir)
+    annotated = raw_lines.annotate_lines(lines, accepted_release_headers(lines, [PARK]))
     counts = annotated.groupBy("release_id").agg(F.count_if(F.col("_is_record")).alias("n")).orderBy("release_id")
     return sinks.export_lines(counts, out or fresh_path(spark, "file_tree_counts"), ["release_id", "n"])
 
@@ -110,9 +112,10 @@ GROUP BY a.release_id ORDER BY release_id
 
 
 def file_present_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Records per raw file whose park name is present, also written as
-    'release_id,n' lines. Columns: release_id, n."""
-    annotated = raw_lines.annotate_lines(tables.injection_lines(spark, data_dir))
+    """Records per raw file whose park name is present (0 for a file whose header is
+    rejected from ingest), also written as 'release_id,n' lines. Columns: release_id, n."""
+    lines = tables.injection_lines(spark, data_dir)
+    annotated = raw_lines.annotate_lines(lines, accepted_release_headers(lines, [PARK]))
     in_park = F.col("_is_record") & is_present(raw_lines.field_of(PARK))
     counts = annotated.groupBy("release_id").agg(F.count_if(in_park).alias("n")).orderBy("release_id")
     return sinks.export_lines(counts, out or fresh_path(spark, "file_present_counts"), ["release_id", "n"])
@@ -224,7 +227,7 @@ def header_free_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = lines.join(checked_broadcast(headers), "release_id", "left")
     kept = joined.where(F.col("_header").isNull() | (F.col("value") != F.col("_header")))
-    return kept.select("release_id", "line_no", "value").orderBy("release_id", "line_no")
+    return kept.select("release_id", "line_no", "value")
 
 
 _EXPECTED_LIST = "[" + ", ".join(f"'{n}'" for n in FIELD_NAMES) + "]"
@@ -322,9 +325,9 @@ def release_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records with each field column given the narrowest type all its
     values fit (bigint, else double, else string).
 
-    The parsed records are materialized once in the shared checkpoint folder;
-    one extra pass over that copy decides the types, and the typed result reads
-    it again, so the lines are parsed only once.
+    The parsed records are stored once as a parquet table in the shared folder; one
+    pass over it decides the types, and the typed result reads it again, so the lines
+    are parsed only once.
     """
-    recs = sinks.materialize(ingested(tables.injection_lines(spark, data_dir)))
+    recs = sinks.export_table(ingested(tables.injection_lines(spark, data_dir)), fresh_path(spark, "inferred"))
     return apply_types(recs, infer_types(recs, FIELD_NAMES))

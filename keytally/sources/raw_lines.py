@@ -55,7 +55,7 @@ def release_headers(lines: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> Da
 def annotate_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with its release's header columns and ``_is_record``.
 
-    ``_text`` is the line without its trailing carriage return. A line is a
+    ``_text`` is the line without its trailing carriage return, ``_fields`` its fields. A line is a
     record when it comes after line 1, is not empty and differs from line 1.
     Releases without a line 1 have no field names, so none of their lines is a
     record. The header table is broadcast after a size check (left join, so no
@@ -64,6 +64,9 @@ def annotate_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     if headers is None:
         headers = release_headers(lines)
     with_text = lines.withColumn("_text", strip_one_cr(F.col("value")))
+    # Split before the join: a filter on a field that moves into the join then reads the
+    # fields instead of splitting the line again.
+    with_text = with_text.withColumn("_fields", raw_fields(F.col("_text")))
     joined = with_text.join(checked_broadcast(headers), "release_id", "left")
     is_record = (
         (F.col("line_no") > HEADER_LINE_NO)
@@ -79,9 +82,9 @@ def record_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     return annotate_lines(lines, headers).where(F.col("_is_record"))
 
 
-def field_of(name: str, text: str = "_text") -> Column:
+def field_of(name: str) -> Column:
     """One named field of an annotated line (null when its header lacks it)."""
-    return field_at(raw_fields(F.col(text)), F.col(_position_column(name)))
+    return field_at(F.col("_fields"), F.col(_position_column(name)))
 
 
 def parse_records(
@@ -98,11 +101,11 @@ def parse_records(
     """
     if headers is None:
         headers = release_headers(lines, fields)
-    recs = record_lines(lines, headers).withColumn("_fields", raw_fields(F.col("_text")))
+    recs = record_lines(lines, headers)
     return recs.select(
         "release_id",
         "line_no",
-        *[field_at(F.col("_fields"), F.col(_position_column(name))).alias(name) for name in fields],
+        *[field_of(name).alias(name) for name in fields],
         *keep,
     )
 
