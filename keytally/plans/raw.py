@@ -214,7 +214,6 @@ SELECT l.release_id, l.line_no, l.value
 FROM injection_lines l LEFT JOIN (SELECT release_id, value AS header FROM injection_lines WHERE line_no = 1) h
   USING (release_id)
 WHERE h.header IS NULL OR l.value <> h.header
-ORDER BY release_id, line_no
 """
 
 

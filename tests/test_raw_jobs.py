@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 # Jobs whose result has no defined row order.
-UNORDERED = {"release_ingest"}
+UNORDERED = {"release_ingest", "header_free_lines"}
 
 PAIRS = sorted((name[: -len("_SQL")].lower(), getattr(raw, name)) for name in dir(raw) if name.endswith("_SQL"))
 
