@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from keytally.llm.arrow import id_and_text, map_texts
 
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
+BEGINNING = np.uint64(44)
 CACHED_WORDS = 500_000
 # A word with the spaces before it, or spaces alone; no piece has a space after another
 # character. Line ends stand alone, since no piece contains one.
@@ -73,6 +75,9 @@ class Codec:
             hashes[own] = prefix_hashes(codes([self.pieces[n] for n in own]))[:, -1]
         order = np.argsort(hashes[self.normal])
         self.keys, self.key_ids = hashes[self.normal][order], self.normal[order]
+        # Most substrings are no piece, which the first bits of their hashes tell.
+        self.beginnings = np.zeros(1 << 20, bool)
+        self.beginnings[self.keys >> BEGINNING] = True
         self.hashes, self.lengths = hashes, lengths
         self.powers = np.cumprod(np.array([1] + [BASE] * self.longest, np.uint64))
         self._words: dict[str, bytes] = {}
@@ -81,8 +86,12 @@ class Codec:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The piece with each hash, or -1."""
+        found = np.full(len(keys), -1)
+        likely = np.flatnonzero(self.beginnings[keys >> BEGINNING])
+        keys = keys[likely]
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.key_ids[at], -1)
+        found[likely] = np.where(self.keys[at] == keys, self.key_ids[at], -1)
+        return found
 
     # BPE: which pieces the merges leave side by side.
 
@@ -147,8 +156,8 @@ class Codec:
 
     # Encoding.
 
-    def search(self, words: Sequence[str]) -> list[list[int]]:
-        """Pieces of words of equal length; -1 for a character that has none."""
+    def search(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of words of equal length."""
         points = codes(words)
         count, length = points.shape
         hashes = prefix_hashes(points)
@@ -174,27 +183,36 @@ class Codec:
                 real = pairs >= 0
                 fits[real] = self._stay_apart(*np.divmod(pairs[real], len(self.pieces)))
                 made = (own < 0) | (self.made[own] < np.inf)
-                total = np.where(fits[place] & made & (best[row, start] > -np.inf), 0.0, -np.inf)
+                # One piece fits for each word.
+                last = np.flatnonzero(fits[place] & made)
+                total = np.zeros(len(row))
             else:
                 total = best[row, start] + np.where(own >= 0, self.scores[own], missing)
-            order = np.lexsort((total, row))
-            last = order[np.flatnonzero(np.diff(row[order], append=-1))]
+                order = np.lexsort((total, row))
+                last = order[np.flatnonzero(np.diff(row[order], append=-1))]
             best[row[last], end], piece[row[last], end], back[row[last], end] = total[last], own[last], start[last]
-        out: list[list[int]] = [[] for _ in words]
-        at = np.full(count, length)
+        # The ends of the pieces on each word's best path.
+        ends, at = np.zeros(piece.shape, bool), np.full(count, length)
         while (at > 0).any():
-            for n in np.flatnonzero(at > 0).tolist():
-                out[n].append((int(piece[n, at[n]]), int(back[n, at[n]])))
-            at = np.where(at > 0, back[np.arange(count), at], 0)
-        return [own[::-1] for own in out]
-
-    def _with_bytes(self, word: str, path: list[tuple[int, int]]) -> bytes:
+            ends[np.arange(count), at] = True
+            at = back[np.arange(count), at] * (at > 0)
+        ends[:, 0] = False
+        ids = piece[ends].astype("<i4").tobytes()
+        bounds = np.cumsum(4 * ends.sum(axis=1)).tolist()
+        out = [ids[start:end] for start, end in pairwise([0, *bounds])]
+        for n in np.flatnonzero((ends & (piece < 0)).any(axis=1)).tolist():
+            own_ends = np.flatnonzero(ends[n])
+            out[n] = self._with_bytes(words[n], piece[n, own_ends].tolist(), own_ends.tolist())
+        return out
+
+    def _with_bytes(self, word: str, pieces: list[int], ends: list[int]) -> bytes:
+        """The ids of a word in which some characters have no piece (-1)."""
         ids = []
-        for own, start in path:
+        for own, end in zip(pieces, ends, strict=True):
             if own >= 0:
                 ids.append(own)
             elif self.bytes:
-                ids += [self.bytes[byte] for byte in word[start].encode("utf-8", "replace")]
+                ids += [self.bytes[byte] for byte in word[end - 1].encode("utf-8", "replace")]
             elif not ids or ids[-1] != self.library.unk_id():
                 ids.append(self.library.unk_id())
         return np.array(ids, "<i4").tobytes()
@@ -212,8 +230,7 @@ class Codec:
             by_length.setdefault(len(word), set()).add(word)
         found = {}
         for same in map(list, by_length.values()):
-            for word, path in zip(same, self.search(same), strict=True):
-                found[word] = self._with_bytes(word, path)
+            found.update(zip(same, self.search(same), strict=True))
         for part, word in words.items():
             spaces = len(part) - len(word)
             self._words[part] = self._after_spaces(spaces, found[word]) if spaces else found[word]
