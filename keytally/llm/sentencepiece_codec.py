@@ -25,7 +25,8 @@ from keytally.llm.arrow import id_and_text, map_texts
 
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
-BEGINNING = np.uint64(44)
+# Shifts that leave the first 20 and 21 bits.
+BEGINNING, PAIR_SLOT = np.uint64(44), np.uint64(43)
 CACHED_WORDS = 500_000
 # A word with the spaces before it, or spaces alone; no piece has a space after another
 # character. Line ends stand alone, since no piece contains one.
@@ -100,6 +101,7 @@ class Codec:
         together, from a single character on, and when each of these is merged away."""
         when = {self.pieces[n]: -float(self.scores[n]) for n in self.normal.tolist()}
         self.made = np.full(len(self.pieces), np.inf)
+        self.answers = np.full(1 << 21, -1)
         edges: dict[str, tuple[float, list[str], list[str]]] = {}
         for piece in sorted(when, key=len):
             parts, time = [*piece], -np.inf
@@ -123,6 +125,18 @@ class Codec:
             self.left[own, : len(left)] = [numbers[part] for part in left]
             self.right[own, : len(right)] = [numbers[part] for part in right]
 
+    def _fit(self, pairs: np.ndarray) -> np.ndarray:
+        """``_stay_apart`` for numbered pairs of pieces. Each answer is kept, in the last
+        bit beside its pair, until another pair takes its slot."""
+        slots = (pairs.astype(np.uint64) * BASE) >> PAIR_SLOT
+        kept = self.answers[slots]
+        new = np.flatnonzero(kept >> 1 != pairs)
+        if len(new):
+            each, place = np.unique(pairs[new], return_inverse=True)
+            kept[new] = (each * 2 + self._stay_apart(*np.divmod(each, len(self.pieces))))[place]
+            self.answers[slots[new]] = kept[new]
+        return (kept & 1).astype(bool)
+
     def _stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether merging the text of two neighbouring pieces gives these two again:
         no merge across their border comes before those within them."""
@@ -177,14 +191,11 @@ class Codec:
             if self.kind == "bpe":
                 before = piece[row, start]
                 # Next to a text's edge, or a character without a piece, nothing merges.
-                alone = (before < 0) | (own < 0)
-                pairs, place = np.unique(np.where(alone, -1, before * len(self.pieces) + own), return_inverse=True)
-                fits = np.ones(len(pairs), bool)
-                real = pairs >= 0
-                fits[real] = self._stay_apart(*np.divmod(pairs[real], len(self.pieces)))
-                made = (own < 0) | (self.made[own] < np.inf)
+                fits = (own < 0) | (self.made[own] < np.inf)
+                beside = np.flatnonzero((before >= 0) & (own >= 0))
+                fits[beside] &= self._fit(before[beside] * len(self.pieces) + own[beside])
                 # One piece fits for each word.
-                last = np.flatnonzero(fits[place] & made)
+                last = np.flatnonzero(fits)
                 total = np.zeros(len(row))
             else:
                 total = best[row, start] + np.where(own >= 0, self.scores[own], missing)
