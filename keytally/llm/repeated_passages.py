@@ -93,6 +93,12 @@ def least_phrases(hashes: np.ndarray, window: int) -> np.ndarray:
     return found
 
 
+def found_in(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each hash among sorted ``keys``, at least one, and whether it is there."""
+    place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    return place, keys[place] == hashes
+
+
 def _keys(docs: DataFrame, window: int) -> DataFrame:
     """Columns doc_id and key: the representative phrases of each document."""
 
@@ -126,7 +132,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
                 found = []
                 for text, keys in zip(texts, lists[start : start + len(ids)], strict=True):
                     hashes = word_hashes(split_words(text))
-                    among = np.isin(least_phrases(hashes, window), keys.values.to_numpy().view(np.uint64))
+                    among = found_in(np.sort(keys.values.to_numpy().view(np.uint64)), least_phrases(hashes, window))[1]
                     found.append(np.unique(run_hashes(hashes, window)[among]))
                 start += len(ids)
                 names = np.repeat(np.array(ids, np.int64), [len(own) for own in found])
@@ -189,8 +195,8 @@ def covered(ids: list[int | None], texts: list[list[bytes]], known: list[Known],
         order = np.argsort(keys)
         keys, firsts = keys[order], firsts[order]
         hashes = run_hashes(word_hashes(words), window)
-        place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        at = np.flatnonzero(keys[place] == hashes)
+        place, among = found_in(keys, hashes)
+        at = np.flatnonzero(among)
         for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
             passage = tuple(words[part[0] : part[-1] + window])
             last = int(firsts[place[part]].max())
