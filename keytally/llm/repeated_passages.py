@@ -14,47 +14,21 @@ to locate every occurrence.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm.arrow import id_and_text, map_texts, slices
+from keytally.llm.words import encoded, mixed, read_words
 from keytally.session import fresh_path
 
 PHRASE_WORDS = 5
-CACHED_WORDS = 500_000
-GAPS = re.compile(r"([ \t-\r]+)")
-
-
-class _Hashes(dict):
-    """The 64-bit hash of each word."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word)
-        return found
-
-
-_hashes = _Hashes()
-
-
-def split_words(text: str) -> list[bytes]:
-    """Words in UTF-8, between ASCII white space (space, tab to carriage return)."""
-    return text.encode("utf-8", "surrogatepass").split()
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -66,20 +40,17 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     found, done, power, width = None, 0, hashes, 1
     while True:
         if length & width:
-            found = power if found is None else _mixed(found[: len(hashes) - done - width + 1], power[done:])
+            found = power if found is None else _joined(found[: len(hashes) - done - width + 1], power[done:])
             done += width
         if done == length:
             return found[:n]
-        power = _mixed(power[:-width], power[width:])
+        power = _joined(power[:-width], power[width:])
         width *= 2
 
 
-def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     n = min(len(left), len(right))
-    found = (left[:n] ^ (left[:n] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + right[:n]
-    found ^= found >> np.uint64(29)
-    found *= np.uint64(0xBF58476D1CE4E5B9)
-    return found ^ (found >> np.uint64(32))
+    return mixed(left[:n], right[:n])
 
 
 def least_phrases(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -104,7 +75,7 @@ def _keys(docs: DataFrame, window: int) -> DataFrame:
 
     def run(parts: Iterator[tuple[list, list[str]]]) -> Iterator[dict]:
         for ids, texts in parts:
-            found = [np.unique(least_phrases(h, window)) if len(h) >= window else h[:0] for h in (word_hashes(split_words(text)) for text in texts)]
+            found = [np.unique(least_phrases(h, window)) if len(h) >= window else h[:0] for h, _ in read_words(texts)]
             names = np.repeat(np.array(ids, np.int64), [len(own) for own in found])
             yield {"doc_id": names, "key": np.concatenate(found).view(np.int64)}
 
@@ -130,8 +101,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
             lists, start = batch.column(2), 0
             for ids, texts in slices(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = []
-                for text, keys in zip(texts, lists[start : start + len(ids)], strict=True):
-                    hashes = word_hashes(split_words(text))
+                for (hashes, _), keys in zip(read_words(texts), lists[start : start + len(ids)], strict=True):
                     among = found_in(np.sort(keys.values.to_numpy().view(np.uint64)), least_phrases(hashes, window))[1]
                     found.append(np.unique(run_hashes(hashes, window)[among]))
                 start += len(ids)
@@ -181,38 +151,39 @@ def spelled(numbers: np.ndarray, digits: int) -> str:
 Known = tuple[np.ndarray, np.ndarray]
 
 
-def covered(ids: list[int | None], texts: list[list[bytes]], known: list[Known], window: int) -> list[np.ndarray]:
-    """Which words of each document to remove. ``known`` has, for each document, the
-    hashes of its windows that an earlier document has, and the first that does.
+def covered(ids: list[int | None], texts: list[np.ndarray], known: list[Known], window: int) -> list[np.ndarray]:
+    """Which words of each document to remove. ``texts`` has the hashes of each one's
+    words; ``known`` has the hashes of its windows that an earlier document has, and the
+    first that does.
 
     Neighbouring windows make one passage. A passage counts in any document that comes
     after the first holders of all its windows."""
     gone = [np.zeros(len(words), bool) for words in texts]
-    found: dict[tuple[bytes, ...], int] = {}
+    found: dict[bytes, int] = {}
     for words, (keys, firsts) in zip(texts, known, strict=True):
         if not len(keys):
             continue
         order = np.argsort(keys)
         keys, firsts = keys[order], firsts[order]
-        hashes = run_hashes(word_hashes(words), window)
-        place, among = found_in(keys, hashes)
+        place, among = found_in(keys, run_hashes(words, window))
         at = np.flatnonzero(among)
         for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
-            passage = tuple(words[part[0] : part[-1] + window])
+            passage = words[part[0] : part[-1] + window].tobytes()
             last = int(firsts[place[part]].max())
             found[passage] = min(last, found.get(passage, last))
     if not found:
         return gone
     # Words outside all passages share the number zero.
-    numbers = {word: n for n, word in enumerate(dict.fromkeys(word for passage in found for word in passage), 1)}
-    digits = -(-len(numbers).bit_length() // 7)
+    vocabulary = np.unique(np.frombuffer(b"".join(found), np.uint64))
+    digits = -(-len(vocabulary).bit_length() // 7)
 
-    def spelling(words: Sequence[bytes]) -> str:
-        return spelled(np.fromiter(map(numbers.get, words, repeat(0)), np.uint32, len(words)), digits)
+    def spelling(words: np.ndarray) -> str:
+        place, among = found_in(vocabulary, words)
+        return spelled(np.where(among, place + 1, 0), digits)
 
     automaton = ahocorasick.Automaton()
     for passage, last in found.items():
-        automaton.add_word(spelling(passage), (len(passage), last))
+        automaton.add_word(spelling(np.frombuffer(passage, np.uint64)), (len(passage) // 8, last))
     automaton.make_automaton()
     for name, words, mask in zip(ids, texts, gone, strict=True):
         if name is None:
@@ -239,10 +210,9 @@ def without(text: str, gone: np.ndarray) -> str:
     """``text`` without the marked words and the white space after each."""
     if not gone.any():
         return text
-    parts = GAPS.split(text)
-    lead = parts.pop(0) + parts.pop(0) if len(parts) > 1 and not parts[0] else ""
-    words = [a + b for a, b in zip(parts[::2], [*parts[1::2], ""], strict=False)]
-    return lead + "".join(word for word, out in zip(words, gone.tolist(), strict=False) if not out)
+    octets, starts = np.frombuffer(encoded(text), np.uint8), read_words([text])[0].starts
+    kept = np.concatenate([np.ones(starts[0], bool), np.repeat(~gone, np.diff(starts, append=len(octets)))])
+    return octets[kept].tobytes().decode("utf-8", "surrogatepass")
 
 
 def remove_repeated_passages(
@@ -267,7 +237,7 @@ def remove_repeated_passages(
             known = columns.pop("known")
             start = 0
             for ids, texts in slices(columns["doc_id"].to_pylist(), columns["text"].to_pylist()):
-                words = [split_words(text) for text in texts]
+                words = [own.hashes for own in read_words(texts)]
                 gone = covered(ids, words, _known(known[start : start + len(ids)]), window)
                 out = {name: column[start : start + len(ids)] for name, column in columns.items()}
                 out["text"] = pa.array([without(text, own) for text, own in zip(texts, gone, strict=True)], pa.string())

@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from keytally.llm import components, phrase_fingerprints, repeated_passages, simhash, toxicity, vector_search, warc
+from keytally.llm import components, phrase_fingerprints, repeated_passages, simhash, toxicity, vector_search, warc, words
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -168,3 +168,14 @@ def test_vector_search(spark):
         best = [int(n) for n in np.lexsort((np.arange(3000), -scores)) if n != query][:5]
         want += [(query, rank, n, int(scores[n])) for rank, n in enumerate(best, 1)]
     assert [tuple(row) for row in found] == want
+
+
+def test_words_are_those_of_a_plain_split():
+    texts = ["", " \t", "a", " one two\x0bone\n", "é" * 40 + " x", "long" * 9 + "\xa0y " + "long" * 9, "12345678 123456789 12345678", "z" * 100_000, "two"]
+    found, known = words.read_words(texts), {}
+    for text, own in zip(texts, found, strict=True):
+        data = text.encode()
+        assert [data[at:].split()[0] for at in own.starts] == data.split()
+        for word, value in zip(data.split(), own.hashes.tolist(), strict=True):
+            assert known.setdefault(word, value) == value
+    assert len(set(known.values())) == len(known)
