@@ -1,15 +1,12 @@
-"""Upserting records into a curated parquet table keyed by record.
+"""Merging records into a curated parquet table keyed by record.
 
-The table is partitioned by one column of the key (the release). Merging a
-batch rewrites only the partitions the batch touches: their stored rows and the
-batch's rows are combined, one row kept per key, and those partitions replaced
-(dynamic partition overwrite). Rows that share a key are copies of one record,
-so which copy is kept does not matter, and merging the same rows again, in any
-order or in any split, leaves the table as it was.
+The table is partitioned by one column of the key (the release). Rows that share a key
+are copies of one record, so a merge only has to add the records that aren't stored yet:
+it reads the stored keys of the partitions the batch touches and appends the rest.
+Merging the same rows again, in any order or in any split, leaves the table as it was.
 
-A merge that stops before its write commits leaves the table as before, and
-running it again completes it; the table is only read through partitions that
-are whole.
+Nothing stored is ever rewritten or removed. A merge that stops halfway leaves whole files
+with some of its records; running it again adds the others.
 """
 
 from __future__ import annotations
@@ -20,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keytally.session import ensure_checkpoint_dir, path_exists
+from keytally.session import path_exists
 
 
 def stored_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
@@ -36,35 +33,22 @@ def stored_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
 
 
 def upsert(incoming: DataFrame, path: str, key: Sequence[str], partition_by: str) -> None:
-    """Merges ``incoming`` into the table at ``path`` (created when missing).
+    """Adds to the table at ``path`` (created when missing) the rows of ``incoming`` whose
+    key isn't there. ``incoming`` has one row per key.
 
-    The partition values the batch touches are listed first (one small job
-    that reads only the partition column; a release list is short). Partitions
-    not yet stored are written straight from the batch. Stored partitions the
-    batch touches are read back, combined with it, and materialized in the
-    session's checkpoint folder before the write, so the write never reads the
-    partitions it replaces.
+    Which partitions the batch touches is found first, reading only what that needs (a
+    release list is short). Of these, only the key columns are read. Batches are merged
+    one after the other, not at the same time.
     """
     spark = incoming.sparkSession
-    key = list(key)
-    # Copies of a record are identical rows, so a hash distinct removes them;
-    # the combined rows below keep exactly one row per key whatever they hold.
-    batch = incoming.distinct()
-    touched = {str(r[0]) for r in batch.select(partition_by).distinct().collect()}
-    overlap = sorted(touched & stored_partitions(spark, path, partition_by))
-    if overlap:
-        ensure_checkpoint_dir(spark)
-        stored = spark.read.schema(batch.schema).parquet(path)
-        stored = stored.where(F.col(partition_by).cast("string").isin(overlap))
-        combined = stored.select(*batch.columns).unionByName(batch).dropDuplicates(key).checkpoint(eager=True)
-    else:
-        combined = batch
-    (
-        combined.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    new = incoming
+    stored = stored_partitions(spark, path, partition_by)
+    if stored:
+        touched = {str(row[0]) for row in incoming.select(partition_by).distinct().collect()}
+        if overlap := sorted(touched & stored):
+            known = spark.read.schema(incoming.schema).parquet(path).where(F.col(partition_by).cast("string").isin(overlap))
+            new = incoming.join(known.select(*key), list(key), "left_anti")
+    new.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from keytally.operators import compare, frequency
 from keytally.operators.merge import read_merged, upsert
-from keytally.operators.records import RECORD_KEY
+from keytally.operators.records import RECORD_KEY, one_per_record
 from keytally.plans import parsed, raw
 from keytally.session import fresh_path
 from keytally.sources import tables
@@ -80,9 +80,9 @@ SELECT *, 'raw' AS source FROM rec
 
 
 def parsed_for_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed releases' rows in the curated layout (copies not yet removed)."""
-    inj = tables.injections(spark, data_dir)
-    return inj.select(*RECORD_KEY, *FIELD_NAMES, F.lit("parsed").alias("source"))
+    """The parsed releases' rows in the curated layout, each record once."""
+    inj = one_per_record(tables.injections(spark, data_dir).select(*RECORD_KEY, *FIELD_NAMES))
+    return inj.withColumn("source", F.lit("parsed"))
 
 
 def raw_for_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,8 @@ def raw_for_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into(table: str, batch: DataFrame) -> None:
-    """Upserts a batch of curated rows into the table at ``table``."""
+    """Adds those of a batch of curated rows (one per record) that the table at
+    ``table`` lacks."""
     upsert(batch.select(*MERGED_COLUMNS), table, RECORD_KEY, partition_by="release_id")
 
 

@@ -3,6 +3,8 @@ merge order and split."""
 
 from __future__ import annotations
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from keytally.plans import combined
@@ -44,3 +46,27 @@ def test_merge_adds_exactly_a_new_release(spark, tmp_path):
     after = combined.read_merged(spark, path, combined.MERGED_SCHEMA)
     added = parsed_rows.where(F.col("release_id") == 201901).dropDuplicates(["release_id", "line_no"]).count()
     assert after.count() == before + added
+
+
+def test_a_stopped_merge_can_be_run_again(spark, tmp_path):
+    where, whole, stopped = data_dir("odd"), tmp_path / "whole", tmp_path / "stopped"
+    table = rows(combined.release_merge(spark, where, out=str(whole)))
+    # A stop while files are moved into place leaves some of them.
+    files = sorted(whole.glob("release_id=*/*.parquet"))
+    for file in files[::2]:
+        (stopped / file.parent.name).mkdir(parents=True, exist_ok=True)
+        shutil.copy(file, stopped / file.parent.name)
+    left = spark.read.parquet(str(stopped)).count()
+    assert 0 < left < len(table)
+    assert rows(combined.release_merge(spark, where, out=str(stopped))) == table
+    assert all((stopped / file.parent.name / file.name).exists() for file in files[::2])
+
+
+def test_a_late_record_is_added_alone(spark, tmp_path):
+    path, parsed_rows = str(tmp_path / "t"), combined.parsed_for_merge(spark, data_dir("odd"))
+    late = parsed_rows.where("release_id = 201601").agg(F.max("line_no")).first()[0]
+    combined.merge_into(path, parsed_rows.where(F.col("line_no") != late))
+    before = set((tmp_path / "t").glob("release_id=*/*.parquet"))
+    combined.merge_into(path, parsed_rows.where("release_id = 201601"))
+    added = set((tmp_path / "t").glob("release_id=*/*.parquet")) - before
+    assert before and sum(spark.read.parquet(str(file)).count() for file in added) == 1
