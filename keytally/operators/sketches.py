@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keytally.functions.keys import present_or_null
+from keytally.sources.sinks import materialize
 
 # Relative standard error asked of the distinct-count sketch: 1%, so a 5%
 # bound is five standard errors.
@@ -83,7 +84,8 @@ def heavy_hitters(
     fields = [df.schema[c] for c in by] + [T.StructField(item, df.schema[item].dataType, True)]
     schema = T.StructType([*fields, T.StructField("_c", T.LongType())])
     partial = df.select(*by, item).mapInPandas(_summaries(by, item, capacity), schema)
-    summed = partial.groupBy(*by, item).agg(F.sum("_c").alias("_c"))
+    # Stored, as both counts and totals come from it.
+    summed = materialize(partial.groupBy(*by, item).agg(F.sum("_c").alias("_c")))
     totals = summed.where(F.col(item).isNull()).select(*by, F.col("_c").alias("n_total"))
     counted = summed.where(F.col(item).isNotNull())
     joined = counted.join(totals, by)

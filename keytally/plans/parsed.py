@@ -289,17 +289,18 @@ def parks_in_every_release(spark: SparkSession, data_dir: str) -> DataFrame:
 PARK_RELEASE_SPAN_SQL = f"""
 SELECT c.park, min(r.year) AS first_year, max(r.year) AS last_year,
        count(*) AS n_releases, sum(c.n)::BIGINT AS n_trees
-FROM ({PARK_COUNTS_BY_RELEASE_SQL}) c JOIN releases r USING (release_id)
+FROM ({PARK_COUNTS_BY_RELEASE_SQL}) c LEFT JOIN releases r USING (release_id)
 GROUP BY c.park ORDER BY park
 """
 
 
 def park_release_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per park: first and last year present, releases present, records in all.
-    Columns: park, first_year, last_year, n_releases, n_trees."""
+    Columns: park, first_year, last_year, n_releases, n_trees. A release that isn't in the
+    list of releases counts without a year."""
     counts = park_counts(tables.injections(spark, data_dir))
     years = tables.releases(spark, data_dir).select("release_id", "year")
-    per = join_small(counts, years, "release_id")
+    per = join_small(counts, years, "release_id", "left")
     span = per.groupBy("park").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),

@@ -24,7 +24,8 @@ def release_lateness(spark: SparkSession, data_dir: str, late_after_days: int =
     """Per release: records, how many arrived more than ``late_after_days`` after
     publication, their share, and the median and largest delay in days.
     Columns: release_id, n_records, n_late, late_share, median_delay_days,
-    max_delay_days.
+    max_delay_days. Of a release that isn't in the list of releases only the records are
+    counted; the rest is null.
 
     The delay of each record is its arrival minus its release's publication; the
     release list is broadcast after a size check. The median is approximate
@@ -32,11 +33,11 @@ def release_lateness(spark: SparkSession, data_dir: str, late_after_days: int =
     """
     inj = tables.injections(spark, data_dir).select(*records.RECORD_KEY, "loaded_at")
     published = tables.releases(spark, data_dir).select("release_id", "published_at")
-    recs = join_small(records.one_per_record(inj), published, "release_id")
+    recs = join_small(records.one_per_record(inj), published, "release_id", "left")
     delay = (F.unix_micros("loaded_at") - F.unix_micros("published_at")) / F.lit(86_400_000_000.0)
     per = recs.groupBy("release_id").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count_if(delay > late_after_days).alias("n_late"),
+        F.sum((delay > late_after_days).cast("int")).alias("n_late"),
         F.percentile_approx(delay, 0.5, DELAY_ACCURACY).alias("median_delay_days"),
         F.max(delay).alias("max_delay_days"),
     )
@@ -86,7 +87,7 @@ WITH d AS (
            THEN TRY_CAST(try_strptime(treated_on, '%d/%m/%Y') AS DATE) END AS treated
   FROM injections),
 o AS (SELECT d.release_id, CAST(year(d.treated) - r.year AS INTEGER) AS years_off
-      FROM d JOIN releases r USING (release_id))
+      FROM d LEFT JOIN releases r USING (release_id))
 SELECT release_id, years_off, count(*) AS n FROM o WHERE years_off IS NULL OR years_off <> 0
 GROUP BY ALL ORDER BY release_id, years_off NULLS LAST
 """
@@ -95,7 +96,7 @@ GROUP BY ALL ORDER BY release_id, years_off NULLS LAST
 def treatment_date_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release, records whose treatment date falls in another year than the
     release's, by how many years off (negative: earlier). Records without a
-    readable date are counted with ``years_off`` null. Columns: release_id,
+    readable date, or of a release whose year isn't known, are counted with ``years_off`` null. Columns: release_id,
     years_off, n.
 
     The release years are broadcast after a size check; the count is a grouped
@@ -103,7 +104,7 @@ def treatment_date_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inj = tables.injections(spark, data_dir).select(*records.RECORD_KEY, "treated_on")
     years = tables.releases(spark, data_dir).select("release_id", "year")
-    recs = join_small(records.one_per_record(inj), years, "release_id")
+    recs = join_small(records.one_per_record(inj), years, "release_id", "left")
     off = (F.year(parse_date(F.col("treated_on"))) - F.col("year")).alias("years_off")
     counted = recs.select("release_id", off).where(F.col("years_off").isNull() | (F.col("years_off") != 0))
     per = counted.groupBy("release_id", "years_off").agg(F.count(F.lit(1)).alias("n"))

@@ -9,7 +9,7 @@ import unicodedata
 import pandas as pd
 import pytest
 
-from keytally.plans import quality
+from keytally.plans import parsed, quality
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -69,3 +69,17 @@ def test_park_name_variants_match_brute_force(spark):
                 expected += [(first, n, int(counts[n]), len(names)) for n in names]
         got = [tuple(r) for r in quality.park_name_variants(spark, where).collect()]
         assert got == sorted(expected)
+
+
+def test_records_of_an_unlisted_release_are_kept(spark, tmp_path):
+    where, short = data_dir("odd"), str(tmp_path)
+    spark.read.parquet(f"{where}/injections.parquet").write.parquet(f"{short}/injections.parquet")
+    spark.read.parquet(f"{where}/releases.parquet").where("release_id <> 201401").write.parquet(f"{short}/releases.parquet")
+    late = {r.release_id: r for r in quality.release_lateness(spark, short).collect()}
+    want = {r.release_id: r for r in quality.release_lateness(spark, where).collect()}
+    assert late.keys() == want.keys() and late[201401].n_records == want[201401].n_records
+    assert late[201401].n_late is None and late[201301] == want[201301]
+    outliers = {r.years_off: r.n for r in quality.treatment_date_outliers(spark, short).where("release_id = 201401").collect()}
+    assert outliers == {None: want[201401].n_records}
+    spans = [(r.park, r.n_releases, r.n_trees) for r in parsed.park_release_span(spark, short).collect()]
+    assert spans == [(r.park, r.n_releases, r.n_trees) for r in parsed.park_release_span(spark, where).collect()]
