@@ -139,6 +139,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score(table, nothing, ["low", "bad"]).where("bad > 0.01 or low > 0.01").count() == 0
 
 
+def test_toxicity_of_rare_words(spark):
+    """Made-up texts. The bad ones of a rare language share a stem, never a whole word,
+    and are fewer than ten."""
+    data = [(n, " ".join(invented(n, 30) + ["vile"] * (n % 4 == 0)), int(n % 4 == 0)) for n in range(600)]
+    data += [(n, " ".join(invented(n, 30) + [f"zwyrok{end}" for end in invented(-n, 3)]), 1) for n in range(1000, 1016)]
+    table = spark.createDataFrame(data, "doc_id long, text string, bad int")
+    chain = toxicity.train(table, table.where("doc_id < 1008").select("doc_id", "bad"), ["bad"])
+    found = toxicity.score(table.select("doc_id", "text"), chain, ["p_bad"]).join(table, "doc_id")
+    assert found.where("doc_id >= 1008 and p_bad >= 0.5").count() >= 6
+    assert found.where("bad = 0 and p_bad >= 0.5").count() == 0
+
+
 def test_archives(spark, tmp_path):
     page = "<p>é</p>" * 20
     data = [(1, "http://a.example/", page), (5, "http://b.example/\r\nX: y", page), (3, None, page), (7, "u", "short"), (8, "u", "short"), (9, "u", None)]
