@@ -35,12 +35,13 @@ def page_records(
 
 
 def revisits(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """Columns page_id and refers_to, for every page whose payload of at least
-    ``min_bytes`` is also that of a page with a smaller id."""
+    """Columns page_id, digest and refers_to, for every page whose payload of at least
+    ``min_bytes`` is also that of a page with a smaller id. A page id with several
+    payloads, such as a page captured again, is judged for each of them."""
     headers = records.where(F.col("bytes") >= min_bytes).select("page_id", "digest")
     first = headers.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     shared = first.where(F.col("refers_to") < F.col("last")).drop("last")
-    return headers.join(shared, "digest").where(F.col("page_id") > F.col("refers_to")).select("page_id", "refers_to").distinct()
+    return headers.join(shared, "digest").where(F.col("page_id") > F.col("refers_to")).select("page_id", "digest", "refers_to").distinct()
 
 
 def _field(name: str, value: Column) -> Column:
@@ -95,7 +96,7 @@ def write_archives(
     empty archives. Other columns aren't read.
     """
     records = page_records(pages, id_column, url_column, body_column)
-    linked = records.join(revisits(records, min_bytes), "page_id", "left")
+    linked = records.join(revisits(records, min_bytes), ["page_id", "digest"], "left")
     linked.select(record_text(captured_at).alias("value")).write.option("compression", "gzip").option("lineSep", "\n").text(path)
 
 

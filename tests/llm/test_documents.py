@@ -166,6 +166,16 @@ def test_archives(spark, tmp_path):
     assert found == want
 
 
+def test_archives_of_a_page_captured_again(spark, tmp_path):
+    """Made-up pages, of which two ids come with two payloads."""
+    a, b, c = ("<p>" + letter * 200 for letter in "abc")
+    pages = spark.createDataFrame([(1, "u", a), (2, "u", b), (5, "u", a), (5, "u", c), (6, "u", a), (6, "u", b)], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "w"), "2024-01-01T00:00:00Z")
+    found = [(row.page_id, row.payload_digest, row.refers_to) for row in warc.read_archives(spark, str(tmp_path / "w")).collect()]
+    want = [(1, a, None), (2, b, None), (5, a, 1), (5, c, None), (6, a, 1), (6, b, 2)]
+    assert sorted(found, key=str) == sorted([(name, hashlib.sha256(body.encode()).hexdigest(), first) for name, body, first in want], key=str)
+
+
 def test_vector_search(spark):
     chosen = np.random.default_rng(6)
     vectors = chosen.normal(size=(3000, 8)).round(2)
