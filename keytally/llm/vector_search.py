@@ -29,13 +29,16 @@ STEP = 256
 SLACK = 1e-9
 
 
-def quantised(vectors: DataFrame, scale: int, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """Columns vec_id (long) and parts (array of long, each floor(scale * component)),
-    without rows whose vector is null, or holds a null or non-finite component."""
+def quantised(
+    vectors: DataFrame, is_query: Column, scale: int, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> DataFrame:
+    """Columns vec_id (long), parts (array of long, each floor(scale * component)) and
+    asks (whether the row meets ``is_query``), without rows whose vector is null, or holds a null or non-finite component."""
     parts = F.col(vector_column).cast("array<double>")
     finite = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform(parts, lambda x: F.floor(x * F.lit(float(scale))).cast("long"))
-    return vectors.where(F.coalesce(finite, F.lit(False))).select(F.col(id_column).cast("long").alias("vec_id"), whole.alias("parts"))
+    asks = F.coalesce(is_query, F.lit(False)).alias("asks")
+    return vectors.where(F.coalesce(finite, F.lit(False))).select(F.col(id_column).cast("long").alias("vec_id"), whole.alias("parts"), asks)
 
 
 def distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -46,14 +49,15 @@ def distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 class Candidates:
     """Vectors of one length with their distances to the pivots. Components are whole
-    numbers held as doubles: exact while inner products stay below 2**53."""
+    numbers held as doubles: exact while inner products stay below 2**53. ``numbers``
+    tell vectors with the same id apart."""
 
-    def __init__(self, ids: np.ndarray, rows: np.ndarray, pivots: np.ndarray):
-        self.ids, self.rows = ids, rows
+    def __init__(self, numbers: np.ndarray, ids: np.ndarray, rows: np.ndarray, pivots: np.ndarray):
+        self.numbers, self.ids, self.rows = numbers, ids, rows
         self.squares = (rows**2).sum(1)
         self.table = np.ascontiguousarray(distances(rows, pivots).T)
 
-    def top(self, query_id: int, query: np.ndarray, to_pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, number: int, query: np.ndarray, to_pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best candidates other than the query itself."""
         least = np.zeros(len(self.ids))
         for row, distance in zip(self.table, to_pivots, strict=True):
@@ -61,7 +65,7 @@ class Candidates:
         # |q - c|^2 = |q|^2 + |c|^2 - 2 q.c, so a least distance gives a highest score.
         squares = self.squares + query @ query
         bounds = (squares - least**2) / 2 + SLACK * squares
-        left = np.flatnonzero(self.ids != query_id)
+        left = np.flatnonzero(self.numbers != number)
         ids, scores = np.array([], np.int64), np.array([])
         while len(left):
             # The highest bounds first; what can't reach the top any more is dropped.
@@ -90,32 +94,31 @@ def top_products(
     id. Columns query_id, rank (from 1), vec_id, score.
 
     Vectors that are null, or hold null or non-finite components, take no part; nor do
-    rows with a null id. Only vectors of the same length are compared. Of rows with the
-    same id one counts, that with the smallest vector. A query with fewer than ``k``
-    candidates returns all of them.
+    rows with a null id. Only vectors of the same length are compared. Rows with
+    the same id are vectors of their own: each is a candidate for the others, and each
+    that is a query has its own ranks. A query with fewer than ``k`` candidates returns
+    all of them.
 
     Candidates are dealt into parts that fit a task, each of which sees every query.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
-    queries = vectors.where(is_query)
-    rows, asked = (
-        quantised(own, scale, id_column, vector_column).where("vec_id is not null").groupBy("vec_id").agg(F.min("parts").alias("parts"))
-        for own in (vectors, queries)
-    )
-    rows = rows.checkpoint()
+    rows = quantised(vectors, is_query, scale, id_column, vector_column).where("vec_id is not null")
+    # Stored, so that each row keeps its number.
+    rows = rows.withColumn("number", F.monotonically_increasing_id()).checkpoint()
     # Any vectors do as pivots; these are spread like the table, and always the same.
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
+    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id", "parts").limit(PIVOTS).collect()
     pivots = spark.sparkContext.broadcast([row.parts for row in chosen])
     count = rows.count()
     dealt = max(-(-count // PART_ROWS), min(spark.sparkContext.defaultParallelism, count // 1024), 1)
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(dealt))
+    part = F.pmod(F.xxhash64("number"), F.lit(dealt))
     size = F.size("parts").alias("size")
-    held = rows.select(part.alias("part"), size, F.lit(False).alias("asks"), "vec_id", "parts")
-    asks = asked.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(dealt - 1).cast("long"))).alias("part"), size, F.lit(True).alias("asks"), "vec_id", "parts")
+    held = rows.select(part.alias("part"), size, F.lit(False).alias("asks"), "number", "vec_id", "parts")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(dealt - 1).cast("long")))
+    asks = rows.where("asks").select(every.alias("part"), size, F.lit(True).alias("asks"), "number", "vec_id", "parts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, blocks, candidates, own = None, [], [], None, None
+        key, numbers, ids, blocks, candidates, own = None, [], [], [], None, None
         for batch in batches:
             keys = np.stack([batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in range(3)], 1)
             cuts = np.flatnonzero((np.diff(keys, axis=0) != 0).any(1)) + 1
@@ -123,11 +126,12 @@ def top_products(
                 if start == end:
                     continue
                 group, asking = tuple(keys[start, :2].tolist()), keys[start, 2]
-                names = batch.column(3)[start:end].to_numpy()
-                block = batch.column(4)[start:end].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(names), group[1])
+                rows, names = (batch.column(n)[start:end].to_numpy() for n in (3, 4))
+                block = batch.column(5)[start:end].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(names), group[1])
                 if group != key:
-                    key, ids, blocks, candidates = group, [], [], None
+                    key, numbers, ids, blocks, candidates = group, [], [], [], None
                 if not asking:
+                    numbers.append(rows)
                     ids.append(names)
                     blocks.append(block)
                     continue
@@ -136,17 +140,19 @@ def top_products(
                 if candidates is None:
                     same = [own for own in pivots.value if len(own) == key[1]]
                     own = np.array(same, float).reshape(len(same), key[1])
-                    candidates = Candidates(np.concatenate(ids), np.concatenate(blocks), own)
-                found = [candidates.top(name, query, near, k) for name, query, near in zip(names, block, distances(block, own), strict=True)]
+                    candidates = Candidates(np.concatenate(numbers), np.concatenate(ids), np.concatenate(blocks), own)
+                found = [candidates.top(row, query, near, k) for row, query, near in zip(rows, block, distances(block, own), strict=True)]
+                lengths = [len(best) for best, _ in found]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "query_id": pa.array(np.repeat(names, [len(best) for best, _ in found])),
+                        "query": pa.array(np.repeat(rows, lengths)),
+                        "query_id": pa.array(np.repeat(names, lengths)),
                         "vec_id": pa.array(np.concatenate([best for best, _ in found])),
                         "score": pa.array(np.concatenate([scores for _, scores in found]).astype(np.int64)),
                     }
                 )
 
     together = held.union(asks).repartition(dealt, "part").sortWithinPartitions("part", "size", "asks")
-    best = together.mapInArrow(run, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = together.mapInArrow(run, "query long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

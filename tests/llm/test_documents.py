@@ -176,6 +176,13 @@ def test_archives_of_a_page_captured_again(spark, tmp_path):
     assert sorted(found, key=str) == sorted([(name, hashlib.sha256(body.encode()).hexdigest(), first) for name, body, first in want], key=str)
 
 
+def test_vector_search_with_repeated_ids(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (7, [3.0, 0.0]), (7, [2.0, 0.0]), (7, [2.0, 0.0]), (0, [5.0, 0.0])], "vec_id long, embedding array<double>")
+    found = vector_search.top_products(table, F.col("vec_id") == 0, k=3, scale=1).collect()
+    want = [(0, 1, 0, 5), (0, 2, 7, 3), (0, 3, 7, 2), (0, 1, 7, 15), (0, 2, 7, 10), (0, 3, 7, 10)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_vector_search(spark):
     chosen = np.random.default_rng(6)
     vectors = chosen.normal(size=(3000, 8)).round(2)
