@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.llm import packing, repeated_passages, sentencepiece_codec, simhash, token_counts, token_files, toxicity, vector_search, warc
+from keytally.llm import filter_audit, minhash, packing, repeated_passages, sentencepiece_codec, simhash, token_counts, token_files, toxicity, vector_search, warc
 from keytally.llm.tokenizing import read_tokenizer, tokenizer_path
 from keytally.session import fresh_path
 
@@ -13,6 +13,8 @@ CONTEXT_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 REPEATED_WORDS = 13
+NEAR_SHINGLE_WORDS = 5
+NEAR_PERCENT = 85
 # In the order in which they are predicted.
 CATEGORIES = ("low_quality", "toxic")
 TOXIC_FROM = 0.5
@@ -86,3 +88,29 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, carried: str | None = No
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity scores of every document."""
     return toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their five-word shingles, and which one of
+    each to keep."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"), NEAR_SHINGLE_WORDS, NEAR_PERCENT)
+
+
+def quality_filters() -> dict[str, Column]:
+    """Conditions that poor texts meet: A few words, B repeated words, C capital letters,
+    D signs rare in prose."""
+    words = F.array_remove(F.split("text", r"[ \x09-\x0D]+"), "")
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    return {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * capitals.cast("long") > 10 * F.length("text").cast("long"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter, and E, which drops copies of earlier texts, removes from
+    the documents of each language in every order of the filters."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs, labels, quality_filters(), copies="E", part="lang")
