@@ -15,7 +15,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytally.session import fresh_path
+from keytally.session import ensure_checkpoint_dir, fresh_path
 
 
 def is_copy(docs: DataFrame) -> DataFrame:
@@ -26,9 +26,10 @@ def is_copy(docs: DataFrame) -> DataFrame:
     return named.join(first, ["digest", "doc_id"], "left_anti")
 
 
-def failing_tables(docs: DataFrame, filters: Mapping[str, Column], copies: str, part: str, path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def failing_tables(docs: DataFrame, filters: Mapping[str, Column], copies: str, part: str, path: str) -> tuple[DataFrame, DataFrame]:
     """Reads the texts once and stores, under ``path``, a table of all documents (row,
-    doc_id, part) and a table of failing rows for each filter; returns both."""
+    doc_id, part) and, in a folder for each filter, one of its failing rows (row, filter);
+    returns both."""
     spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select(
@@ -48,26 +49,21 @@ def failing_tables(docs: DataFrame, filters: Mapping[str, Column], copies: str,
     failing = found.select("row", F.explode("fails").alias("filter"))
     failing = failing.union(is_copy(found).select("row", F.lit(copies)))
     failing.write.partitionBy("filter").parquet(f"{path}/failing")
-    stored = spark.read.schema("row long, filter string").parquet(f"{path}/failing")
-    tables = {name: stored.where(F.col("filter") == name).select("row") for name in [*filters, copies]}
-    return found.select("row", "doc_id", "part"), tables
+    return found.select("row", "doc_id", "part"), spark.read.schema("row long, filter string").parquet(f"{path}/failing")
 
 
-def removals(docs: DataFrame, failing: Mapping[str, DataFrame]) -> DataFrame:
+def removals(docs: DataFrame, failing: DataFrame, names: str) -> DataFrame:
     """Documents that each filter removes after each set of other filters. Columns: part,
-    filter, before (the set, one bit for each filter in order), removed, good_lost and
-    toxic_lost. ``docs`` has the columns row, part, good and toxic."""
-    bits = {name: 1 << n for n, name in enumerate(failing)}
-    rows = None
-    for name, table in failing.items():
-        own = docs.join(table, "row", "left_semi").withColumn("filter", F.lit(name)).withColumn("before", F.lit(0))
-        rows = own if rows is None else rows.union(own)
-    for name, table in failing.items():
-        bit = F.lit(bits[name])
+    filter, before (the set, one bit for each of ``names`` in order), removed, good_lost
+    and toxic_lost. ``docs`` has the columns row, part, good and toxic."""
+    each = F.explode(F.array(*map(F.lit, names)))
+    rows = docs.withColumn("filter", each).join(failing, ["row", "filter"], "left_semi").withColumn("before", F.lit(0))
+    for n, name in enumerate(names):
+        bit = F.lit(1 << n)
         sets = F.when(F.col("filter") == name, F.array("before")).otherwise(F.array("before", F.col("before") + bit))
         rows = rows.withColumn("before", F.explode(sets)).alias("a")
         gone = (F.col("a.row") == F.col("b.row")) & (F.col("a.before").bitwiseAND(bit) != 0)
-        rows = rows.join(table.alias("b"), gone, "left_anti")
+        rows = rows.join(failing.where(F.col("filter") == name).select("row").alias("b"), gone, "left_anti")
     return rows.groupBy("part", "filter", "before").agg(
         F.count("*").alias("removed"), F.count_if("good").alias("good_lost"), F.count_if("toxic").alias("toxic_lost")
     )
@@ -107,15 +103,18 @@ def audit_filters(
     rows. The tables are kept under ``path``, by default a new folder in shared storage.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     every, failing = failing_tables(docs, filters, copies, part, path or fresh_path(spark, "filter-audit"))
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
     )
     labelled = every.join(known, "doc_id", "left").select("row", "part", "good", "toxic")
-    found = removals(labelled, failing)
+    names = "".join([*filters, copies])
+    # A few rows, read several times below.
+    found = removals(labelled, failing, names).checkpoint()
 
     sizes = every.groupBy("part").agg(F.count("*").alias("n_docs"))
-    steps = sizes.withColumn("_step", F.explode(_steps("".join(failing)))).select("part", "n_docs", "_step.*")
+    steps = sizes.withColumn("_step", F.explode(_steps(names))).select("part", "n_docs", "_step.*")
     alone = found.where("before = 0").select("part", "filter", F.col("removed").alias("fails"))
     last = found.select("part", "filter", F.col("before").alias("others"), F.col("removed").alias("unique_fails"))
     joined = steps.join(found, ["part", "filter", "before"], "left").join(alone, ["part", "filter"], "left")
