@@ -15,7 +15,8 @@ from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.llm.arrow import id_and_text, map_texts
@@ -27,6 +28,8 @@ LONGEST_GRAM = 4
 # A gram is frequent if one place of the words in this many has it; so at most this many
 # of each length are.
 ONE_IN = 20_000
+# Letters of the words compared together, unless one list has more.
+MOST_LETTERS = 2_000_000
 # Marks of a word's first and last letter.
 START, END = "\x02", "\x03"
 
@@ -52,11 +55,12 @@ def document_words(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def frequent_grams(words: DataFrame, longest: int) -> dict[str, int]:
     """How often each frequent gram of two to ``longest`` letters occurs in ``words``."""
     marked = F.concat(F.lit(START), "word", F.lit(END))
-    grams = None
-    for length in range(2, longest + 1):
+
+    def grams_of(length: int) -> Column:
         places = F.sequence(F.lit(1), F.greatest(F.length("word") + 3 - length, F.lit(1)))
-        own = words.select(F.explode(F.transform(places, lambda at, length=length: F.substr(marked, at, F.lit(length)))).alias("gram"))
-        grams = own if grams is None else grams.union(own)
+        return F.transform(places, lambda at: F.substr(marked, at, F.lit(length)))
+
+    grams = words.select(F.explode(F.flatten(F.array(*map(grams_of, range(2, longest + 1))))).alias("gram"))
     places = words.agg(F.coalesce(F.sum(F.length("word") + 1), F.lit(0))).first()[0]
     return {row.gram: row["count"] for row in grams.groupBy("gram").count().where(F.col("count") > places // ONE_IN).collect()}
 
@@ -88,8 +92,8 @@ def most_affected(grams: list[str]) -> int:
 
 
 def gram_lists(words: DataFrame, frequent: Mapping[str, int], longest: int) -> DataFrame:
-    """Columns gram, place and length (a list's key), guest and word: the lists in which
-    each word meets its near ones.
+    """Columns length, list, guest and word: the lists in which each word meets its near
+    ones. A list stands for a gram, its place and a length.
 
     A near word shares all grams but those affected, so it has one of the rarest ``affected
     + 1``. A word is at home in the lists of its own length and a guest in those of words
@@ -109,19 +113,67 @@ def gram_lists(words: DataFrame, frequent: Mapping[str, int], longest: int) -> D
             yield pa.RecordBatch.from_arrays([pa.array(own, field.type) for own, field in zip(columns, schema, strict=True)], schema=schema)
 
     schema = pa.schema([("gram", pa.string()), ("place", pa.int32()), ("length", pa.int32()), ("guest", pa.bool_()), ("word", pa.string())])
-    return words.select("word").mapInArrow(run, "gram string, place int, length int, guest boolean, word string")
+    found = words.select("word").mapInArrow(run, "gram string, place int, length int, guest boolean, word string")
+    return found.select("length", F.xxhash64("gram", "place", "length").alias("list"), "guest", "word")
+
+
+def near_in_lists(length: int, lists: np.ndarray, guest: np.ndarray, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of words (their numbers) in the same list that differ by one letter. The words
+    of a list follow each other, first those at home, of ``length`` letters, then guests."""
+    letters = np.array(words, f"U{length}").view(np.uint32).reshape(-1, length)
+    end = np.searchsorted(lists, lists, "right")
+    one = np.flatnonzero(~guest)
+    step = 0
+    # Compares every word with the one ``step`` further on, for all lists together.
+    while len(one := one[one + (step := step + 1) < end[one]]):
+        visits = guest[one + step]
+        a = one[~visits]
+        near = np.count_nonzero(letters[a] != letters[a + step], axis=1) == 1
+        yield a[near], a[near] + step
+        a = one[visits]
+        longer, shorter = letters[a], letters[a + step, :-1]
+        # The words agree up to the additional letter, and from there on shifted by one.
+        before = np.logical_and.accumulate(longer[:, :-1] == shorter, axis=1).sum(1)
+        after = np.logical_and.accumulate((longer[:, 1:] == shorter)[:, ::-1], axis=1).sum(1)
+        near = before + after >= length - 1
+        yield a[near], a[near] + step
 
 
 def near_words(words: DataFrame, longest: int) -> DataFrame:
     """All ordered pairs (word, other) of words that differ by one letter."""
+
+    def pairs(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        lengths, lists, guest = (rows.column(n).to_numpy() for n in range(3))
+        cuts = np.flatnonzero(np.diff(lengths, prepend=-1, append=-1)).tolist()
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            own = rows.column("word").slice(start, end - start)
+            found = list(near_in_lists(int(lengths[start]), lists[start:end], guest[start:end], own.to_pylist()))
+            if found:
+                a, b = (own.take(pa.array(np.concatenate(side))).combine_chunks() for side in zip(*found, strict=True))
+                yield from pa.table({"word": a, "other": b}).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        letters = 0
+        for batch in batches:
+            held.append(batch)
+            letters += pc.sum(batch.column("length")).as_py() or 0
+            if letters > MOST_LETTERS:
+                # The last list may go on in the next batch.
+                lists = batch.column("list").to_numpy()
+                if len(others := np.flatnonzero(lists != lists[-1])):
+                    cut = int(others[-1]) + 1
+                    yield from pairs([*held[:-1], batch.slice(0, cut)])
+                    held = [batch.slice(cut)]
+                    letters = 0
+        if held:
+            yield from pairs(held)
+
     lists = gram_lists(words, frequent_grams(words, longest), longest)
-    lists = lists.select(F.xxhash64("gram", "place", "length").alias("list"), "guest", "word")
-    home, met = lists.where(~F.col("guest")).alias("a"), lists.alias("b")
-    once = F.col("b.guest") | (F.col("a.word") < F.col("b.word"))
-    near = F.levenshtein("a.word", "b.word", 1) == 1
-    pairs = home.join(met, (F.col("a.list") == F.col("b.list")) & once & near)
-    pairs = pairs.select("a.word", F.col("b.word").alias("other")).distinct()
-    return pairs.union(pairs.select("other", "word"))
+    ordered = lists.repartition("list").sortWithinPartitions("length", "list", "guest")
+    found = ordered.mapInArrow(run, "word string, other string").distinct()
+    return found.union(found.select("other", "word"))
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
