@@ -55,6 +55,13 @@ def decode_field(raw: Column) -> Column:
     return F.when(raw.startswith('"'), body).when(raw == F.lit(""), F.lit(None).cast("string")).otherwise(raw)
 
 
+def encode_field(value: Column) -> Column:
+    """A value as a raw field: nothing for null, ``""`` for '', and in double quotes where
+    the text needs them."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.isNull(), "").when((value == "") | value.rlike('[,"\r\n]'), quoted).otherwise(value)
+
+
 def field_at(fields: Column, position: Column) -> Column:
     """Decoded field at a one-based position; null when the line is shorter or the
     position is missing or not positive."""

@@ -59,9 +59,10 @@ def distinct_count(df: DataFrame, key: str, by: Sequence[str], name: str = "n")
     return df.groupBy(*by).agg(F.count_distinct(present_or_null(key)).alias(name))
 
 
-def total_of_counts(counts: DataFrame, n: str = "n", name: str = "n") -> DataFrame:
-    """One row: the sum of a frequency table's counts (0 when it is empty)."""
-    return counts.agg(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name))
+def total_of_counts(counts: DataFrame, n: str = "n", name: str = "n", by: Sequence[str] = ()) -> DataFrame:
+    """The sum of a frequency table's counts: one row (0 when it is empty), or one for each
+    group of ``by``."""
+    return counts.groupBy(*by).agg(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name))
 
 
 def ranked_top(

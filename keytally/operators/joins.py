@@ -22,6 +22,13 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def held_in_plan(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows of ``df`` as part of the plan, so that reading them again costs no scan of
+    where they come from. More than ``max_rows`` rows stay where they are."""
+    rows = df.limit(max_rows + 1).toArrow()
+    return df if rows.num_rows > max_rows else df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from keytally.functions.csv_fields import BOM, header_names, strip_one_cr
 from keytally.functions.keys import is_present
 from keytally.operators import compare, frequency
-from keytally.operators.joins import checked_broadcast
+from keytally.operators.joins import checked_broadcast, held_in_plan
 from keytally.operators.typing import apply_types, infer_types
 from keytally.session import fresh_path
 from keytally.sources import raw_lines, sinks, tables
@@ -54,10 +54,15 @@ rec AS (SELECT release_id, line_no, """ + ", ".join(
 """
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Line 1 of every release, read once and then kept in the plan."""
+    return held_in_plan(lines.where(F.col("line_no") == raw_lines.HEADER_LINE_NO).select("release_id", "line_no", "value"))
+
+
 def accepted_release_headers(lines: DataFrame, fields: list[str] = FIELD_NAMES) -> DataFrame:
     """The header table (one row per release) of releases whose header has the
     expected names; lines of other releases find no header and give no record."""
-    return raw_lines.release_headers(accepted_headers(lines), fields)
+    return raw_lines.release_headers(accepted_headers(header_lines(lines)), fields)
 
 
 def ingested(lines: DataFrame) -> DataFrame:
@@ -292,13 +297,6 @@ def ingest_with_headers(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
     return raw_lines.parse_records(lines, headers=heads)
 
 
-def accepted_lines(lines: DataFrame, expected: list[str] = FIELD_NAMES) -> DataFrame:
-    """The lines of releases whose header has the expected names (in any order);
-    other releases are rejected from ingest."""
-    ok = check_headers(lines, expected).where(F.col("same_names")).select("release_id")
-    return lines.join(checked_broadcast(ok), "release_id", "left_semi")
-
-
 SHORT_ROW_QUARANTINE_SQL = f"""
 WITH {RECORDS_CTE},
 c AS (SELECT r.release_id, r.line_no, r.value,
@@ -315,7 +313,8 @@ ORDER BY release_id, line_no
 def short_row_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Records whose field count differs from their header's, written to their
     own table for review. Columns: release_id, line_no, n_fields, expected, value."""
-    counted = raw_lines.record_field_counts(accepted_lines(tables.injection_lines(spark, data_dir)))
+    lines = tables.injection_lines(spark, data_dir)
+    counted = raw_lines.record_field_counts(lines, accepted_release_headers(lines))
     odd = counted.where(F.col("n_fields") != F.col("expected")).orderBy("release_id", "line_no")
     return sinks.export_table(odd, out or fresh_path(spark, "short_row_quarantine"), ordered=True)
 

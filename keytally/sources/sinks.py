@@ -27,21 +27,22 @@ def write_lines(
     df: DataFrame,
     path: str,
     columns: Sequence[str] | None = None,
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] = (),
     mode: str = "errorifexists",
 ) -> None:
     """Writes ``columns`` of each row as one text line, in the frame's order.
 
-    With ``partition_by`` each value of that column gets its own folder
+    With ``partition_by`` (a column or several) each value gets its own folder
     (``<column>=<value>``) holding only its rows' lines. The frame should be
-    sorted by that column first, which keeps each folder's lines in order.
+    sorted by these columns first, which keeps each folder's lines in order.
     """
-    cols = list(columns) if columns is not None else [c for c in df.columns if c != partition_by]
-    if partition_by is None:
+    folders = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    cols = list(columns) if columns is not None else [c for c in df.columns if c not in folders]
+    if not folders:
         format_lines(df, cols).write.mode(mode).option("lineSep", "\n").text(path)
         return
-    out = df.select(F.col(partition_by), format_line(*cols).alias("value"))
-    out.write.mode(mode).option("lineSep", "\n").partitionBy(partition_by).text(path)
+    out = df.select(*folders, format_line(*cols).alias("value"))
+    out.write.mode(mode).option("lineSep", "\n").partitionBy(*folders).text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
@@ -67,7 +68,7 @@ def export_lines(
     df: DataFrame,
     path: str,
     columns: Sequence[str],
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] = (),
 ) -> DataFrame:
     """Materializes an ordered result, writes ``columns`` as lines to ``path``
     and returns the materialized result."""
