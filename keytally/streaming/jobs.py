@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytally.functions.keys import is_present
 from keytally.operators import frequency
-from keytally.operators.joins import checked_broadcast
 from keytally.operators.records import RECORD_KEY
 from keytally.sources.tables import PARK
 from keytally.streaming.batches import latest_batch, latest_per_key, read_batches, write_batch
@@ -149,28 +148,28 @@ def top_parks_table(spark: SparkSession, sink: str) -> DataFrame:
 # ---- first arrival of each park ------------------------------------------------
 
 
-def emit_new_parks(rows: DataFrame, batch_id: int, sink: str) -> None:
-    """One micro-batch of the first arrivals: writes the batch's parks not yet
-    written by an earlier batch, each with its earliest arrival in the batch."""
-    spark = rows.sparkSession
-    first = rows.groupBy(F.col(PARK).alias("park")).agg(F.min(F.struct("loaded_at", "release_id")).alias("_f"))
-    first = first.select(
-        "park", F.col("_f.loaded_at").alias("first_loaded_at"), F.col("_f.release_id").alias("first_release_id")
-    )
-    seen = read_batches(spark, sink, NEW_PARK_SCHEMA, before=batch_id).select("park")
-    write_batch(first.join(checked_broadcast(seen), "park", "left_anti"), sink, batch_id)
+def emit_new_parks(parks: DataFrame, batch_id: int, sink: str) -> None:
+    """One micro-batch of the first arrivals: writes those of the batch's parks that no
+    earlier batch had."""
+    new = parks.where(F.col("first_batch") == F.col("last_batch"))
+    write_batch(new.select("park", "_first.loaded_at", "_first.release_id").toDF(*NEW_PARK_SCHEMA.fieldNames()), sink, batch_id)
 
 
 def start_new_parks(rows: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Writes each park to ``sink`` once, in the micro-batch where it first arrives,
     with its earliest arrival in that batch and the smallest release at that time.
 
-    The parks already written are the seen set; each batch drops them.
+    The parks seen are the keys of a streaming aggregate, kept in the checkpoint. It also
+    keeps the times of the first and the last micro-batch that had the park: they are equal
+    in the first one only.
     """
-    located = rows.where(is_present(PARK)).select(PARK, "loaded_at", "release_id")
-    return start(
-        located, lambda batch, bid: emit_new_parks(batch, bid, sink), checkpoint, mode="append", trigger=trigger
+    located = rows.where(is_present(PARK)).select(
+        F.col(PARK).alias("park"), F.struct("loaded_at", "release_id").alias("arrival"), F.current_timestamp().alias("batch")
+    )
+    parks = located.groupBy("park").agg(
+        F.min("arrival").alias("_first"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")
     )
+    return start(parks, lambda batch, bid: emit_new_parks(batch, bid, sink), checkpoint, trigger=trigger)
 
 
 def new_parks_table(spark: SparkSession, sink: str) -> DataFrame:

@@ -63,12 +63,12 @@ def test_raw_park_count_batches(spark, tmp_path):
     assert rows(ingest.file_park_counts_table(spark, out)) == rows(raw.raw_park_counts(lines))
 
 
-def test_top_and_first_arrival_batches(spark, tmp_path):
+def test_top_batches(spark, tmp_path):
     where = data_dir("odd")
     inj = tables.injections(spark, where)
     located = inj.where(is_present("park_name"))
     batches = slices(located, "loaded_at", 4)
-    top, first = str(tmp_path / "top"), str(tmp_path / "first")
+    top = str(tmp_path / "top")
     seen = None
     for i, batch in enumerate(batches):
         seen = batch if seen is None else seen.unionByName(batch)
@@ -76,10 +76,24 @@ def test_top_and_first_arrival_batches(spark, tmp_path):
         changed = totals.join(batch.select(F.col("park_name").alias("park")).distinct(), "park", "left_semi")
         for _ in range(2 if i == 2 else 1):
             jobs.update_top(changed, i, top)
-            jobs.emit_new_parks(batch.select("park_name", "loaded_at", "release_id"), i, first)
     expected_top = [tuple(r) for r in parsed.all_time_top_parks(spark, where).collect()]
     assert [tuple(r) for r in jobs.top_parks_table(spark, top).collect()] == expected_top
-    firsts = jobs.new_parks_table(spark, first)
+
+
+def test_new_parks_come_once_across_restarts(spark, tmp_path):
+    located = tables.injections(spark, data_dir("odd")).where(is_present("park_name"))
+    landing, sink, checkpoint = (str(tmp_path / n) for n in ("landing", "sink", "checkpoint"))
+    reported = set()
+    for i, part in enumerate(slices(located, "loaded_at", 4)):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"arrival-{i}"))
+        stream = sources.file_stream(spark, os.path.join(landing, "*"), tables.INJECTIONS_SCHEMA)
+        query = jobs.start_new_parks(stream, sink, checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+        now = rows(jobs.new_parks_table(spark, sink))
+        assert len(now) > len(reported) and reported <= set(now)
+        reported = set(now)
+    firsts = jobs.new_parks_table(spark, sink)
     assert firsts.count() == firsts.select("park").distinct().count()
     earliest = located.groupBy(F.col("park_name").alias("park")).agg(
         F.min(F.struct("loaded_at", "release_id")).alias("f")
