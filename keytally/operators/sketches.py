@@ -1,25 +1,18 @@
 """One-pass estimates: distinct counts and heavy hitters with stated error.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, whose per-task sketches
-merge in the shuffle, so a group of any size costs a fixed-size sketch.
-
-Heavy hitters use mergeable Misra-Gries summaries. Each task keeps at most
-``capacity`` counters per group while it reads its rows (Arrow batches through
-pandas); when a new item would exceed that, all counters drop by the smallest
-kept value. A counter then undercounts its item by at most the task's rows
-divided by ``capacity + 1``, and summing the tasks' counters keeps that bound
-for the whole group: ``n - N / (capacity + 1) <= estimate <= n``. Only the
-summaries are shuffled, never per-item counts of the whole table.
+Both use sketches that Spark builds in each task and merges in the shuffle
+(HyperLogLog++ for distinct counts, frequent-items sketches for heavy hitters), so a
+group of any size costs a sketch of fixed size, and the per-item counts of the whole
+table are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keytally.functions.keys import present_or_null
 
@@ -34,58 +27,31 @@ def approx_distinct(df: DataFrame, key: str, by: Sequence[str] = (), name: str =
     return df.groupBy(*by).agg(est) if by else df.agg(est)
 
 
-def _truncate(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keeps at most ``capacity`` counters: subtracts the next-largest value."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summaries(by: list[str], item: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[tuple, pd.Series] = {}
-        totals: dict[tuple, int] = {}
-        for batch in batches:
-            for group, rows in batch.groupby(by, sort=False, dropna=False):
-                group = group if isinstance(group, tuple) else (group,)
-                seen = rows[item].value_counts(sort=False)
-                totals[group] = totals.get(group, 0) + int(seen.sum())
-                merged = seen if group not in counters else counters[group].add(seen, fill_value=0)
-                counters[group] = _truncate(merged, capacity)
-        for group, counts in counters.items():
-            out = pd.DataFrame({item: counts.index.astype(object), "_c": counts.values.astype("int64")})
-            out = pd.concat([out, pd.DataFrame({item: [None], "_c": [totals[group]]})], ignore_index=True)
-            for name, value in zip(by, group):
-                out[name] = value
-            yield out[[*by, item, "_c"]]
-
-    return summarize
+def heavy_error(capacity: int) -> float:
+    """The largest error of a heavy hitter's count, as a share of its group's rows, if
+    sketches track ``capacity`` items. (A sketch has a place for at least 4/3 as many, and
+    errs by at most 3.5 rows in as many as it has places.)"""
+    return 3.5 * 0.75 / capacity
 
 
 def heavy_hitters(
-    df: DataFrame, item: str, by: Sequence[str] = (), support: float = 0.01, capacity: int = 2000
+    df: DataFrame, item: str, by: Sequence[str] = (), support: float = 0.01, capacity: int = 4000
 ) -> DataFrame:
     """Items holding at least ``support`` of their group's rows, with estimates.
 
     ``df`` holds one row per occurrence with a non-null ``item``. Every item with
-    at least ``support`` of the rows is returned; none below ``support - 1 /
-    (capacity + 1)`` is. Columns: the groups, ``item``, ``est`` (a double within
-    ``N / (capacity + 1)`` below the exact count) and ``n_total`` (the group's
+    at least ``support`` of the rows is returned; none below ``support -
+    heavy_error(capacity)`` is. Columns: the groups, ``item``, ``est`` (a double, at least
+    the exact count and above it by at most that error) and ``n_total`` (the group's
     rows, exact).
     """
-    if not by:
-        whole = heavy_hitters(df.withColumn("_all", F.lit(0)), item, ["_all"], support, capacity)
-        return whole.drop("_all")
-    by = list(by)
-    # The item column also carries each summary's total row, with a null item.
-    fields = [df.schema[c] for c in by] + [T.StructField(item, df.schema[item].dataType, True)]
-    schema = T.StructType([*fields, T.StructField("_c", T.LongType())])
-    partial = df.select(*by, item).mapInPandas(_summaries(by, item, capacity), schema)
-    summed = partial.groupBy(*by, item).agg(F.sum("_c").alias("_c"))
-    totals = summed.where(F.col(item).isNull()).select(*by, F.col("_c").alias("n_total"))
-    counted = summed.where(F.col(item).isNotNull())
-    joined = counted.join(totals, by)
-    floor = F.lit(support - 1.0 / (capacity + 1)) * F.col("n_total")
-    return joined.where(F.col("_c") >= floor).select(*by, item, F.col("_c").cast("double").alias("est"), "n_total")
+    error = heavy_error(capacity)
+    if support <= 2 * error:
+        raise ValueError(f"a support of {support} needs a capacity above {2 * error * capacity / support:.0f}")
+    # No more items than this can reach the support, errors included.
+    most = ceil(1 / (support - error))
+    sketch = F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(capacity))
+    found = df.groupBy(*by).agg(sketch.alias("_top"), F.count(F.lit(1)).alias("n_total"))
+    each = found.select(*by, F.explode("_top").alias("_top"), "n_total")
+    counted = each.select(*by, F.col("_top.item").alias(item), F.col("_top.count").cast("double").alias("est"), "n_total")
+    return counted.where(F.col("est") >= support * F.col("n_total"))

@@ -13,9 +13,9 @@ from keytally.sources.tables import PARK
 # A park is reported when it holds at least this share of its release's
 # records in a park ...
 HEAVY_SUPPORT = 0.01
-# ... using summaries of this many counters per task and release, which bound
-# each estimate's error by 1/2001 (0.05%) of those records.
-SUMMARY_CAPACITY = 2000
+# ... using sketches that track this many parks per release, which bounds each
+# estimate's error by 0.07% of those records.
+TRACKED_PARKS = 4000
 
 
 def approx_distinct_parks_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def approx_distinct_parks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_parks(
-    spark: SparkSession, data_dir: str, support: float = HEAVY_SUPPORT, capacity: int = SUMMARY_CAPACITY
+    spark: SparkSession, data_dir: str, support: float = HEAVY_SUPPORT, capacity: int = TRACKED_PARKS
 ) -> DataFrame:
     """Parks holding at least ``support`` of their release's park records, with
     estimated counts. Columns: release_id, park, est_n."""

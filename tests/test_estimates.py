@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from keytally.operators import sketches
@@ -36,7 +37,7 @@ def test_distinct_estimate_ignores_repeated_rows(spark):
     assert once == thrice
 
 
-def check_heavy(spark, where, support=0.01, capacity=2000):
+def check_heavy(spark, where, support=0.01, capacity=4000):
     exact = parsed.park_counts(spark.read.parquet(os.path.join(where, "injections.parquet"))).collect()
     totals: dict[int, int] = {}
     counts: dict[tuple, int] = {}
@@ -66,7 +67,7 @@ def test_heavy_hitters_tight_capacity_against_brute_force(spark):
     items = ["hot"] * 3000 + [f"tail{i % 700}" for i in range(6000)] + ["warm"] * 400
     pdf = pd.DataFrame({"g": [i % 2 for i in range(len(items))], "item": items})
     df = spark.createDataFrame(pdf).repartition(5)
-    capacity = 50
+    capacity = 150
     got = {(r.g, r.item): r for r in sketches.heavy_hitters(df, "item", ["g"], support=0.05, capacity=capacity).collect()}
     exact = pdf.groupby(["g", "item"]).size()
     per_group = pdf.groupby("g").size()
@@ -76,12 +77,14 @@ def test_heavy_hitters_tight_capacity_against_brute_force(spark):
             assert (g, item) in got
         if (g, item) in got:
             est = got[(g, item)].est
-            assert n - total / (capacity + 1) <= est <= n
+            assert n <= est <= n + sketches.heavy_error(capacity) * total
             assert got[(g, item)].n_total == total
 
 
 def test_heavy_hitters_without_groups(spark):
     df = spark.range(1000).select(F.when(F.col("id") < 500, "a").otherwise(F.concat(F.lit("b"), F.col("id"))).alias("k"))
-    rows = sketches.heavy_hitters(df, "k", support=0.1, capacity=20).collect()
+    rows = sketches.heavy_hitters(df, "k", support=0.1, capacity=60).collect()
     assert [(r.k, r.n_total) for r in rows] == [("a", 1000)]
-    assert 500 - 1000 / 21 <= rows[0].est <= 500
+    assert 500 <= rows[0].est <= 500 + 1000 * sketches.heavy_error(60)
+    with pytest.raises(ValueError):
+        sketches.heavy_hitters(df, "k", support=0.1, capacity=20)

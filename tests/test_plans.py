@@ -61,10 +61,15 @@ def test_no_python_in_plan(spark, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_heavy_hitters_use_arrow_batches_only(spark):
+def test_heavy_hitters_run_without_python(spark):
     text = plan(estimates.approx_top_parks(spark, data_dir("sf0.001")))
-    assert "MapInPandas" in text
-    assert "BatchEvalPython" not in text
+    assert "approx_top_k" in text
+    assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_raw_jobs_scan_the_lines_once(spark):
+    text = plan(raw.ingested(tables.injection_lines(spark, data_dir("sf0.001"))))
+    assert text.count("Batched: ") == 1
 
 
 def test_release_filter_and_columns_reach_the_scan(spark):
