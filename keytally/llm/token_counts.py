@@ -25,6 +25,7 @@ def whole_tokens(tokenizer_json: str) -> frozenset[str]:
 class TokenCounter(WordTokenizer):
     """Counts what ``WordTokenizer`` would encode."""
 
+    wants_ids = False
     joined = staticmethod(sum)
 
     def __init__(self, tokenizer_json: str, whole: frozenset[str]):

@@ -4,8 +4,9 @@ A whole-text call of the library costs most of its time on words seen before. Bo
 kinds of tokenizer file read here split a text at white space before they merge
 anything, so a text can be cut at single spaces, its distinct words encoded once per
 worker process, and the ids put together again; the result equals encoding the whole
-text. Words of Latin letters go straight to the tokenizer's merge model. Texts that
-hold one of the tokenizer's special strings or unusual white space, words in other
+text. New words go to tiktoken, which is faster, if the vocabulary can be read as its
+ranks; otherwise words of Latin letters go straight to the tokenizer's merge model. Texts
+that hold one of the tokenizer's special strings or unusual white space, words in other
 alphabets, and tokenizers of any other kind go through the library's own encoding.
 """
 
@@ -21,12 +22,16 @@ import numpy as np
 
 # Words kept per worker process; with their ids they take about 100 MB.
 CACHED_WORDS = 500_000
+# Longer words are encoded each time: they rarely come again and would take much memory.
+LONGEST_CACHED = 100
 
 # Code points below U+0250 by the classes that split patterns name \s, \p{L} and \p{N}.
 SPACE = "\t-\r \x85\xa0"
 LETTER = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 NUMBER = "0-9\xb2\xb3\xb9\xbc-\xbe"
 ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
+# How byte-level tokenizers that keep spaces split any text.
+BYTE_LEVEL_SPLIT = rf"{ENDINGS}| ?\p{{L}}+| ?\p{{N}}+| ?[^\s\p{{L}}\p{{N}}]+|\s+(?!\S)|\s+"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,18 +59,28 @@ class _Words(dict):
 
     def __init__(self, encode: Callable):
         super().__init__()
-        self._encode = encode
+        self._encode, self._earlier = encode, {}
 
     def __missing__(self, word: str):
-        found = self[word] = self._encode(word)
+        found = self._earlier[word] if word in self._earlier else self._encode(word)
+        if len(word) <= LONGEST_CACHED:
+            self[word] = found
         return found
 
+    def trim(self):
+        """Forgets the words not asked for since as many new ones have come."""
+        if len(self) > CACHED_WORDS // 2:
+            self._earlier = self.copy()
+            self.clear()
+
 
 class WordTokenizer:
     """Encodes texts with a .json tokenizer, without begin, end or added special
     tokens, truncation or padding. Special strings inside a text are handled as the
     library does by default."""
 
+    wants_ids = True
+
     def __init__(self, tokenizer_json: str):
         # One thread: Spark runs as many tasks as there are cores.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -86,6 +101,7 @@ class WordTokenizer:
             split = f"{ENDINGS}|[{LETTER}]+|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+"
         self._latin = re.compile("[\0-\u024f]*").fullmatch
         self._split = re.compile(split).findall
+        self._ranks = self._ranks_of(spec["model"]) if self._kind == "spaces kept" and self.wants_ids else None
         self._first, self._words = _Words(self._of_part), _Words(self._of_word)
 
     @staticmethod
@@ -103,6 +119,19 @@ class WordTokenizer:
             return "spaces dropped"
         return None
 
+    def _ranks_of(self, model: dict):
+        """The vocabulary as tiktoken reads it. None if its ids don't follow the order of
+        the merges, or if merges don't give each of its strings back as one token."""
+        import tiktoken
+
+        vocab, tokenize = self.tokenizer.get_vocab(with_added_tokens=False), self.tokenizer.model.tokenize
+        merged = [vocab["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        if merged != sorted(merged) or any(len(tokenize(text)) != 1 for text in vocab):
+            return None
+        byte_of = {shown: byte for byte, shown in self._alphabet.items()}
+        ranks = {bytes(map(byte_of.__getitem__, text)): own for text, own in vocab.items() if text not in self.special}
+        return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
     def units(self, part: str) -> list[str] | None:
         """The strings of the byte-level vocabulary's alphabet that ``part`` is split
         into before merging; None if it holds characters beyond Latin."""
@@ -132,6 +161,8 @@ class WordTokenizer:
     joined = staticmethod(b"".join)
 
     def _of_part(self, part: str):
+        if self._ranks:
+            return array(self.dtype.char, self._ranks.encode_ordinary(part)).tobytes()
         units = self.units(part)
         return self.of_whole(part) if units is None else self.of_units(units)
 
@@ -145,8 +176,7 @@ class WordTokenizer:
     def of_text(self, text: str):
         """The same as ``of_whole``, from words where the text can be cut."""
         for words in (self._first, self._words):
-            if len(words) > CACHED_WORDS:
-                words.clear()
+            words.trim()
         if self._kind is None or any(special in text for special in self.special):
             return self.of_whole(text)
         if self._kind == "spaces dropped":
