@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keytally.llm import packing, sentencepiece_codec, token_counts, token_files
+from keytally.llm import packing, sentencepiece_codec, token_counts, token_files, tokenizing
 from keytally.llm.tokenizing import WordTokenizer, read_tokenizer, tokenizer_path
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -38,6 +38,15 @@ def test_ids_equal_those_of_the_library(name):
         assert own.encode(text).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_ids_stay_right_when_words_are_forgotten(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 8)
+    own = WordTokenizer(read_tokenizer(name))
+    for text in ["one two three four five six", "two seven " + "long" * 50, "one eight two nine ten eleven twelve", "two one"] * 3:
+        assert own.encode(text).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert "long" * 50 not in own._words
+
+
 def test_token_counts(spark):
     tokenizer_json = read_tokenizer(FILES[0])
     texts = odd_texts(300)
