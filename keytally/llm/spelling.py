@@ -172,7 +172,9 @@ def near_words(words: DataFrame, longest: int) -> DataFrame:
 
     lists = gram_lists(words, frequent_grams(words, longest), longest)
     ordered = lists.repartition("list").sortWithinPartitions("length", "list", "guest")
-    found = ordered.mapInArrow(run, "word string, other string").distinct()
+    found = ordered.mapInArrow(run, "word string, other string")
+    # Two words can meet in several lists, in either order.
+    found = found.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other")).distinct()
     return found.union(found.select("other", "word"))
 
 

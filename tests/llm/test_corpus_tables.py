@@ -93,6 +93,16 @@ def test_spelling_variants(spark, monkeypatch, min_length):
     assert spelling.spelling_variants(table.limit(0)).count() == 0
 
 
+def test_near_words_are_paired_once_in_any_order_of_the_lists(spark, monkeypatch):
+    lists = spelling.gram_lists
+    # Orders each list in its own way, as rows fetched from several machines can be.
+    monkeypatch.setattr(spelling, "gram_lists", lambda *given: lists(*given).orderBy(F.xxhash64("list", "word")).checkpoint())
+    words = [f"{a}{b}rden{c}" for a in "bgh" for b in "aeu" for c in "rst"] + ["garden", "burdens"]
+    words = sorted(set(words))
+    found = spelling.near_words(spark.createDataFrame([(word,) for word in words], "word string"), 4).collect()
+    assert sorted(map(tuple, found)) == [(a, b) for a in words for b in words if one_apart(a, b)]
+
+
 def test_words_are_runs_of_letters(spark):
     texts = [(1, "Été,ÉTÉ x2y\nx"), (1, "x"), (None, "ŒUVRE €été"), (3, None), (4, "")]
     found = spelling.document_words(spark.createDataFrame(texts, "doc_id long, text string")).collect()
