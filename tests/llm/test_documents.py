@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -199,6 +200,24 @@ def test_vector_search(spark):
     assert [tuple(row) for row in found] == want
 
 
+@pytest.mark.parametrize("scale", [1, 1 << 15])
+def test_vector_search_answers_queries_together(monkeypatch, scale):
+    """Several blocks and copies, with numbers for single and double precision."""
+    monkeypatch.setattr(vector_search, "BLOCK", 100)
+    chosen = np.random.default_rng(scale)
+    rows = chosen.integers(-9, 9, (2000, 6)).astype(float) * scale
+    rows[500:900] = rows[3]
+    ids, numbers = chosen.permutation(2000), np.arange(2000)
+    asks = np.array([3, 4, 600, 899, 1999])
+    candidates = vector_search.Candidates(numbers, ids, rows, rows[:20], 5)
+    places, found, scores = candidates.top(asks, rows[asks])
+    want = []
+    for place, query in enumerate(asks):
+        products = rows @ rows[query]
+        want += [(place, ids[n], products[n]) for n in [n for n in np.lexsort((ids, -products)) if n != query][:5]]
+    assert list(zip(places, found, scores, strict=True)) == want
+
+
 def test_words_are_those_of_a_plain_split():
     texts = ["", " \t", "a", " one two\x0bone\n", "é" * 40 + " x", "long" * 9 + "\xa0y " + "long" * 9, "12345678 123456789 12345678", "z" * 100_000, "two"]
     found, known = words.read_words(texts), {}
